@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from strata.functions import sql
 from strata.operators import metrics, profile, sampling, scoring
+from strata.operators import models as _models
+from strata.operators import shapley as _shapley
 from strata.operators.correlation import correlated_pairs as _correlated
 from strata.operators.correlation import pairwise_correlation as _pairwise
 from strata.operators.correlation import symmetric_matrix
@@ -29,6 +31,7 @@ from strata.operators.selection import chi2_scores as _chi2
 from strata.operators.selection import minmax_scale as _minmax
 from strata.operators.selection import prune_correlated as _prune
 from strata.plans.preprocess import clean_subjects, select_features, selected_long, split_of
+from strata.plans import training as _training
 from strata.plans.preprocess import preprocess as _preprocess
 from strata.session import fresh_dir, materialize
 from strata.sources.catalog import check_manifest_columns as _check_manifest
@@ -454,3 +457,173 @@ def linear_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     rows = scored.select("model", "id", "label", F.col("probability").alias("score"), "prediction")
     return metrics.compare_models(rows)
+
+
+# Training, prediction and explanation ------------------------------------------------------
+
+def _fit(spark: SparkSession, tables_dir: str, which: str = "all", rounds: int = 100, trees: int = 100):
+    data = _training.training_data(spark, table_path(tables_dir, "recordings"))
+    fitted = _models.fit_models(data.train, data.pre.manifest, which, rounds=rounds, trees=trees)
+    return data, fitted
+
+
+def _validation_values(data) -> DataFrame:
+    lay = data.pre.layout
+    return data.validation.selectExpr(
+        f"{sql.quote(lay.id_col)} AS id",
+        f"{sql.array_of(sql.as_double(f) for f in data.pre.manifest)} AS values",
+    )
+
+
+def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients and intercept of the class-weighted L2 logistic regression."""
+    data, fitted = _fit(spark, tables_dir, "logistic_regression")
+    terms = _models.logistic_terms(fitted["logistic_regression"], data.pre.manifest)
+    return spark.createDataFrame(terms, "term string, coefficient double")
+
+
+def _forest_shape(spark: SparkSession, name: str, model) -> DataFrame:
+    clf = _models.classifier(model)
+    rows = [(name, i, t.numNodes, t.depth) for i, t in enumerate(clf.trees)]
+    return spark.createDataFrame(rows, "model string, tree int, n_nodes int, depth int")
+
+
+def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted forest's trees: size and depth of each of the 100."""
+    _, fitted = _fit(spark, tables_dir, "random_forest")
+    return _forest_shape(spark, "random_forest", fitted["random_forest"])
+
+
+def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted boosting rounds: size and depth of each of the 100 trees."""
+    _, fitted = _fit(spark, tables_dir, "xgboost")
+    return _forest_shape(spark, "xgboost", fitted["xgboost"])
+
+
+def train_models(spark: SparkSession, tables_dir: str, which: str = "all") -> DataFrame:
+    """Fit the models on the same rows, save each and record it in a catalog."""
+    out = fresh_dir(spark, "train-models")
+    data, fitted = _fit(spark, tables_dir, which)
+    params = {n: _models.hyper_parameters(n) for n in fitted}
+    catalog = _training.save_run_models(spark, fitted, data.pre.manifest, out, params)
+    return catalog.select("model", "kind", F.size("features").cast("int").alias("n_features"), "params")
+
+
+def training_run(spark: SparkSession, tables_dir: str, which: str = "all") -> DataFrame:
+    out = fresh_dir(spark, "training-run")
+    return _training.training_run(spark, table_path(tables_dir, "recordings"), out, which)
+
+
+def evaluation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train all three models, then evaluate them from what the training run saved."""
+    out = fresh_dir(spark, "evaluation-run")
+    recordings = table_path(tables_dir, "recordings")
+    _training.training_run(spark, recordings, out, "all")
+    return _training.evaluation_run(spark, recordings, out)
+
+
+def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class and both probabilities from each fitted model for each validation subject."""
+    data, fitted = _fit(spark, tables_dir)
+    id_col = data.pre.layout.id_col
+    parts = [_models.predict(m, data.validation, id_col, n) for n, m in fitted.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's validation probabilities before and after saving and loading it."""
+    out = fresh_dir(spark, "roundtrip")
+    data, fitted = _fit(spark, tables_dir)
+    id_col = data.pre.layout.id_col
+    parts = []
+    for name, model in fitted.items():
+        path = _models.save_model(model, f"{out}/models", name)
+        path = _models.save_model(model, f"{out}/models", name)
+        by_name = _models.load_model(spark, name, f"{out}/models")
+        by_path = _models.load_model(spark, path)
+        before = _models.predict(model, data.validation, id_col, name).select(
+            "model", "id", F.col("probability_1").alias("probability")
+        )
+        after_name = _models.predict(by_name, data.validation, id_col, name).select(
+            "id", F.col("probability_1").alias("_by_name")
+        )
+        after_path = _models.predict(by_path, data.validation, id_col, name).select(
+            "id", F.col("probability_1").alias("probability_reloaded")
+        )
+        parts.append(before.join(after_name, "id").join(after_path, "id").where(
+            F.col("_by_name") == F.col("probability_reloaded")
+        ).drop("_by_name"))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fitted model and manifest feature: impurity importance or |coefficient|."""
+    data, fitted = _fit(spark, tables_dir)
+    rows = []
+    for name, model in fitted.items():
+        imp = _models.importances(model, data.pre.manifest)
+        if imp is not None:
+            rows += [(name, f, v) for f, v in imp]
+    return spark.createDataFrame(rows, "model string, feature string, importance double")
+
+
+def tree_shapley(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact path-dependent TreeSHAP of the forest's class-1 probability, every validation subject."""
+    out = fresh_dir(spark, "tree-shap")
+    data, fitted = _fit(spark, tables_dir, "random_forest")
+    clf = _models.classifier(fitted["random_forest"])
+    clf.write().overwrite().save(f"{out}/forest")
+    trees = _shapley.leaf_paths(_shapley.forest_nodes(spark, f"{out}/forest"))
+    return _shapley.tree_shapley(_validation_values(data), trees, data.pre.manifest, "random_forest")
+
+
+def sampled_shapley(spark: SparkSession, tables_dir: str, n_rows: int = 50, n_samples: int = 100) -> DataFrame:
+    """KernelSHAP of the logistic and boosted models: 50 rows, 100 sampled coalitions."""
+    names = ("logistic_regression", "xgboost")
+    data = _training.training_data(spark, table_path(tables_dir, "recordings"))
+    lay = data.pre.layout
+    sample = sampling.explain_sample(data.validation, lay, n=n_rows)
+    rows = sample.selectExpr(
+        f"{sql.quote(lay.id_col)} AS id",
+        f"{sql.array_of(sql.as_double(f) for f in data.pre.manifest)} AS values",
+    )
+    background = [r["values"] for r in rows.collect()]
+    parts = []
+    for name in names:
+        model = _models.fit_model(name, data.train, data.pre.manifest)
+        parts.append(_shapley.kernel_shapley(model, name, rows, background, data.pre.manifest, n_samples))
+    return parts[0].unionByName(parts[1])
+
+
+def linear_shapley_exact(spark: SparkSession, tables_dir: str, n_rows: int = 50) -> DataFrame:
+    """Exact Shapley values of each catalog linear model over the explanation sample."""
+    clean, _, lay = _clean(spark, tables_dir)
+    split = split_of(clean, lay)
+    validation = clean.join(split.where(F.col("split") == "validation").select(lay.id_col), lay.id_col, "left_semi")
+    sample = materialize(sampling.explain_sample(validation, lay, n=n_rows))
+    parts = []
+    for m in scoring.linear_models(_catalog(spark, tables_dir)):
+        complete = " AND ".join(f"{sql.quote(f)} IS NOT NULL" for f in m["features"]) or "TRUE"
+        rows = sample.where(complete).selectExpr(
+            f"{sql.quote(lay.id_col)} AS id",
+            f"{sql.array_of(sql.as_double(f) for f in m['features'])} AS values",
+        )
+        background = [r["values"] for r in rows.collect()]
+        if background:
+            parts.append(_shapley.exact_linear_shapley(rows, background, m))
+    if not parts:
+        return spark.createDataFrame([], _shapley.ATTRIBUTION_SCHEMA)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def shapley_summary(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return _shapley.shapley_summary(linear_shapley_exact(spark, tables_dir), k)
