@@ -17,7 +17,9 @@ def _normal(v):
         return None if np.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
-    if isinstance(v, (list, tuple, np.ndarray)):
+    if isinstance(v, np.ndarray):
+        return _normal(v.item()) if v.ndim == 0 else tuple(_normal(x) for x in v.tolist())
+    if isinstance(v, (list, tuple)):
         return tuple(_normal(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
