@@ -3,10 +3,11 @@
 One pass over the rows: each task accumulates, for every pair (a, b), the
 count of rows where both are present and the sums of x_a, x_b, x_a^2, x_b^2 and
 x_a * x_b over those rows, as a handful of matrix products per Arrow batch.
-Values are shifted by each feature's overall mean first, so that features with
-large offsets keep their precision. The per-task partial matrices (d x d, sized
-by the feature count, never by the rows) are then summed per matrix row with a
-grouped map and turned into r.
+Each task shifts values by its first batch's column means (or the exact value of
+a column constant there), so that features with large offsets keep their
+precision. The per-task partial matrices (d x d, sized by the feature count,
+never by the rows) are moved to a common shift and summed per matrix row with a
+grouped map, then turned into r. The rows are read once.
 
 A feature that is constant on the rows of a pair gives an undefined r, returned
 as NULL, as is a pair with fewer than two complete rows.
@@ -27,81 +28,97 @@ from strata.functions import sql
 RELATIVE_VARIANCE_FLOOR = 1e-10
 
 _PARTIAL_SCHEMA = (
-    "a int, n array<double>, sa array<double>, sb array<double>, "
+    "a int, s array<double>, n array<double>, sa array<double>, sb array<double>, "
     "saa array<double>, sbb array<double>, sab array<double>"
 )
 _PAIR_SCHEMA = "a int, b int, feature_a string, feature_b string, n bigint, r double"
 
 
-def _column_shifts(df: DataFrame, cols: list[str]) -> np.ndarray:
-    """Per-column shift: the mean, or the exact value of a constant column."""
-    long = sql.melt(df, cols, value=sql.nan_as_null)
-    rows = sql.group_by(
-        long, ["pos"], ["avg(value) AS mean", "min(value) AS lo", "max(value) AS hi"]
-    ).collect()
-    shifts = np.zeros(len(cols))
-    for r in rows:
-        if r["lo"] is None:
-            continue
-        shifts[int(r["pos"])] = r["lo"] if r["lo"] == r["hi"] else r["mean"]
-    return shifts
+def _batch_shifts(x: np.ndarray) -> np.ndarray:
+    """Shift per column from a batch: its mean, or its exact value if constant there."""
+    present = ~np.isnan(x)
+    with np.errstate(invalid="ignore"):
+        lo = np.where(present.any(axis=0), np.nanmin(np.where(present, x, np.inf), axis=0), 0.0)
+        hi = np.where(present.any(axis=0), np.nanmax(np.where(present, x, -np.inf), axis=0), 0.0)
+        mean = np.where(present.any(axis=0), np.nansum(np.where(present, x, 0.0), axis=0) / np.maximum(present.sum(axis=0), 1), 0.0)
+    return np.where(lo == hi, lo, mean)
 
 
-def _partial_sums(d: int, shifts: np.ndarray):
+def _partial_sums(d: int):
     def run(batches):
         n = np.zeros((d, d))
         sx = np.zeros((d, d))
         sxx = np.zeros((d, d))
         sxy = np.zeros((d, d))
-        seen = False
+        shifts = None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            seen = True
             x = np.column_stack(
                 [
                     batch.column(i).to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
                     for i in range(d)
                 ]
             )
+            if shifts is None:
+                shifts = _batch_shifts(x)
             present = ~np.isnan(x)
             x0 = np.where(present, x - shifts, 0.0)
             if present.all():
-                rows = x0.shape[0]
-                n += rows
-                col = x0.sum(axis=0)
-                colsq = (x0 * x0).sum(axis=0)
-                sx += col[:, None]
-                sxx += colsq[:, None]
+                n += x0.shape[0]
+                sx += x0.sum(axis=0)[:, None]
+                sxx += (x0 * x0).sum(axis=0)[:, None]
             else:
                 m = present.astype(np.float64)
                 n += m.T @ m
                 sx += x0.T @ m
                 sxx += (x0 * x0).T @ m
             sxy += x0.T @ x0
-        if not seen:
+        if shifts is None:
             return
-        idx = np.arange(d, dtype=np.int32)
+        lists = pa.list_(pa.float64())
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(idx),
-                pa.array([n[a, a:] for a in range(d)], type=pa.list_(pa.float64())),
-                pa.array([sx[a, a:] for a in range(d)], type=pa.list_(pa.float64())),
-                pa.array([sx[a:, a] for a in range(d)], type=pa.list_(pa.float64())),
-                pa.array([sxx[a, a:] for a in range(d)], type=pa.list_(pa.float64())),
-                pa.array([sxx[a:, a] for a in range(d)], type=pa.list_(pa.float64())),
-                pa.array([sxy[a, a:] for a in range(d)], type=pa.list_(pa.float64())),
+                pa.array(np.arange(d, dtype=np.int32)),
+                pa.array([shifts[a:] for a in range(d)], type=lists),
+                pa.array([n[a, a:] for a in range(d)], type=lists),
+                pa.array([sx[a, a:] for a in range(d)], type=lists),
+                pa.array([sx[a:, a] for a in range(d)], type=lists),
+                pa.array([sxx[a, a:] for a in range(d)], type=lists),
+                pa.array([sxx[a:, a] for a in range(d)], type=lists),
+                pa.array([sxy[a, a:] for a in range(d)], type=lists),
             ],
-            names=["a", "n", "sa", "sb", "saa", "sbb", "sab"],
+            names=["a", "s", "n", "sa", "sb", "saa", "sbb", "sab"],
         )
 
     return run
 
 
+def _recentred_totals(group: pd.DataFrame) -> dict[str, np.ndarray]:
+    """Sum the partial sums of one matrix row after moving them to a common shift.
+
+    A partial computed with shift s is moved to the reference shift c (the
+    first partial's) by expanding (x - c) = (x - s) + (s - c).
+    """
+    stacked = {k: np.stack(group[k].to_numpy()) for k in ("s", "n", "sa", "sb", "saa", "sbb", "sab")}
+    ref = stacked["s"][0]
+    db = stacked["s"] - ref  # per partial, shift difference of each b
+    da = db[:, :1]  # the row's own feature is the first entry
+    n, sa, sb = stacked["n"], stacked["sa"], stacked["sb"]
+    return {
+        "n": n.sum(axis=0),
+        "sa": (sa + n * da).sum(axis=0),
+        "sb": (sb + n * db).sum(axis=0),
+        "saa": (stacked["saa"] + 2 * da * sa + n * da * da).sum(axis=0),
+        "sbb": (stacked["sbb"] + 2 * db * sb + n * db * db).sum(axis=0),
+        "sab": (stacked["sab"] + da * sb + db * sa + n * da * db).sum(axis=0),
+    }
+
+
 def _finish(names: list[str]):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         a = int(group["a"].iloc[0])
-        tot = {k: np.sum(np.stack(group[k].to_numpy()), axis=0) for k in ("n", "sa", "sb", "saa", "sbb", "sab")}
+        tot = _recentred_totals(group)
         n = tot["n"]
         with np.errstate(divide="ignore", invalid="ignore"):
             cov = tot["sab"] - tot["sa"] * tot["sb"] / n
@@ -145,12 +162,11 @@ def pairwise_correlation(
     """
     spark = df.sparkSession
     d = len(cols)
-    shifts = _column_shifts(df, cols)
     prepared = df.selectExpr(*[f"{sql.nan_as_null(c)} AS c{i}" for i, c in enumerate(cols)])
     n_partials = n_partials or spark.sparkContext.defaultParallelism
     if prepared.rdd.getNumPartitions() > n_partials:
         prepared = prepared.coalesce(n_partials)
-    partials = prepared.mapInArrow(_partial_sums(d, shifts), _PARTIAL_SCHEMA)
+    partials = prepared.mapInArrow(_partial_sums(d), _PARTIAL_SCHEMA)
     pairs = partials.groupBy("a").applyInPandas(_finish(list(cols)), _PAIR_SCHEMA)
     if not include_diagonal:
         pairs = pairs.where(F.col("b") > F.col("a"))
