@@ -18,13 +18,15 @@ DEFAULT_CLASS_NAMES = {0: "Healthy", 1: "Disease"}
 
 
 def clean_scores(model_scores: DataFrame, split: str | None = "validation") -> DataFrame:
-    """Rows equal in (model, id) count once; unscored rows are left out."""
-    df = model_scores.dropDuplicates(["model", "id"]).where(
-        F.col("score").isNotNull() & F.col("prediction").isNotNull()
-    )
+    """Rows equal in (model, id) count once; unscored rows are left out.
+
+    Rows equal in (model, id) are copies, so the filters run first and reach
+    the scan; the deduplication then shuffles only the rows that are kept.
+    """
+    df = model_scores.where(F.col("score").isNotNull() & F.col("prediction").isNotNull())
     if split is not None:
         df = df.where(F.col("split") == split)
-    return df
+    return df.dropDuplicates(["model", "id"])
 
 
 def round4(c):
@@ -207,3 +209,25 @@ def best_model(metrics: DataFrame) -> DataFrame:
     return board.where((F.col("rank") == 1) & F.col("roc_auc").isNotNull()).select(
         "model", "accuracy", "f1", "roc_auc"
     )
+
+
+def calibration_table(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model and probability bin: rows, mean predicted probability, observed positive rate.
+
+    Scores are class-1 probabilities; bin b holds scores in [b / bins, (b + 1) / bins),
+    the last bin including 1.
+    """
+    b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    return scored.where((F.col("score") >= 0) & (F.col("score") <= 1)).groupBy("model", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("positive_rate"),
+    ).select(
+        "model",
+        "bin",
+        (F.col("bin") / bins).alias("lower"),
+        ((F.col("bin") + 1) / bins).alias("upper"),
+        "n",
+        "mean_score",
+        "positive_rate",
+    )

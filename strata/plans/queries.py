@@ -627,3 +627,8 @@ def linear_shapley_exact(spark: SparkSession, tables_dir: str, n_rows: int = 50)
 
 def shapley_summary(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return _shapley.shapley_summary(linear_shapley_exact(spark, tables_dir), k)
+
+
+def calibration_table(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """How well each model's validation probabilities match the observed positive rate, per bin."""
+    return metrics.calibration_table(_scores(spark, tables_dir), bins)
