@@ -553,9 +553,11 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         after_path = _models.predict(by_path, data.validation, id_col, name).select(
             "id", F.col("probability_1").alias("probability_reloaded")
         )
-        parts.append(before.join(after_name, "id").join(after_path, "id").where(
-            F.col("_by_name") == F.col("probability_reloaded")
-        ).drop("_by_name"))
+        joined = before.join(after_name, "id").join(after_path, "id")
+        differing = joined.where(~F.col("_by_name").eqNullSafe(F.col("probability_reloaded"))).count()
+        if differing:
+            raise RuntimeError(f"model {name}: loading by name and by path disagree on {differing} rows")
+        parts.append(joined.drop("_by_name"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

@@ -38,11 +38,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used for a table that several later steps read: they read the written
-    copy instead of recomputing it, and a lost executor loses nothing.
+    Used for a table that several later steps read: they read the written copy
+    instead of recomputing it (each reading only the columns it needs), its
+    lineage is cut, and a lost executor loses nothing.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
