@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import sql
+from strata.session import ship_package
 
 # A pair's variance counts as zero when it is this small relative to the sum
 # of squares of its shifted values: rounding noise of a constant column.
@@ -116,6 +117,8 @@ def _recentred_totals(group: pd.DataFrame) -> dict[str, np.ndarray]:
 
 
 def _finish(names: list[str]):
+    name_array = np.asarray(names, dtype=object)
+
     def run(group: pd.DataFrame) -> pd.DataFrame:
         a = int(group["a"].iloc[0])
         tot = _recentred_totals(group)
@@ -131,16 +134,16 @@ def _finish(names: list[str]):
             | (vb <= RELATIVE_VARIANCE_FLOOR * tot["sbb"])
             | ~np.isfinite(r)
         )
-        r = np.clip(r, -1.0, 1.0)
+        r = np.where(undefined, np.nan, np.clip(r, -1.0, 1.0))
         b = np.arange(a, a + len(n))
         return pd.DataFrame(
             {
                 "a": np.full(len(n), a, dtype=np.int32),
                 "b": b.astype(np.int32),
                 "feature_a": names[a],
-                "feature_b": [names[j] for j in b],
+                "feature_b": name_array[b],
                 "n": n.astype(np.int64),
-                "r": [None if u else float(v) for u, v in zip(undefined, r)],
+                "r": pd.array(r, dtype="Float64"),
             }
         )
 
@@ -161,6 +164,7 @@ def pairwise_correlation(
     it defaults to the session's default parallelism.
     """
     spark = df.sparkSession
+    ship_package(spark)
     d = len(cols)
     prepared = df.selectExpr(*[f"{sql.nan_as_null(c)} AS c{i}" for i, c in enumerate(cols)])
     n_partials = n_partials or spark.sparkContext.defaultParallelism

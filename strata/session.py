@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -48,3 +50,23 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of a local session.
+
+    Jobs that run Python on the executors (Arrow batch functions, grouped maps)
+    import it there. On a cluster the package is installed on the executors
+    (or passed with ``--py-files``); a local session gets a zip of it once.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    base = os.path.join(tempfile.mkdtemp(prefix="strata-package-"), "strata")
+    archive = shutil.make_archive(base, "zip", root_dir=root, base_dir="strata")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
