@@ -7,7 +7,6 @@ row per task to the shuffle, not its rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,14 +60,6 @@ def split_clean(entities: DataFrame, layout: Layout) -> tuple[DataFrame, DataFra
     return clean, quarantined
 
 
-def clean_entities(recordings: DataFrame, layout: Layout, persist: bool = True) -> DataFrame:
-    """Entity table restricted to clean subjects; persisted once for reuse."""
-    clean, _ = split_clean(entity_means(recordings, layout), layout)
-    if persist:
-        clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    return clean
-
-
 def entity_mean_long(entities: DataFrame, layout: Layout) -> DataFrame:
     """The entity table in long form: one row per (id, column) for features and label."""
     cols = list(layout.features) + [layout.label_col]
@@ -114,9 +105,13 @@ def recording_problems(recordings: DataFrame, layout: Layout) -> DataFrame:
 
 
 def validate_recordings(recordings: DataFrame, layout: Layout) -> DataFrame:
-    """Per (id, reason) with at least one problem row: the number of such rows."""
+    """Per (id, reason) with at least one problem row: the number of such rows.
+
+    Accepts the recordings, or the quarantine table ``recording_problems`` wrote.
+    """
+    problems = recordings if "reason" in recordings.columns else recording_problems(recordings, layout)
     return (
-        recording_problems(recordings, layout)
+        problems
         .groupBy(q(layout.id_col).alias(layout.id_col), "reason")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )

@@ -25,6 +25,7 @@ from strata.operators.entities import (
     entity_means,
     recording_problems,
     split_clean,
+    usable_recordings,
 )
 from strata.operators.entities import validate_recordings as _validate_recordings
 from strata.operators.selection import chi2_scores as _chi2
@@ -86,7 +87,8 @@ def validate_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rec, lay = _recordings(spark, tables_dir)
     out = fresh_dir(spark, "recordings-check")
     recording_problems(rec, lay).write.parquet(f"{out}/quarantine")
-    return _validate_recordings(rec, lay)
+    usable_recordings(rec, lay).write.parquet(f"{out}/usable")
+    return _validate_recordings(spark.read.parquet(f"{out}/quarantine"), lay)
 
 
 # Profiling -------------------------------------------------------------------------------

@@ -49,3 +49,21 @@ def test_csv_round_trip_keeps_order_and_values(spark, data_dir, tmp_path):
     a = {(r["id"], tuple(sorted(r["features"].items()))) for r in recordings_as_map(parquet, lay).collect()}
     b = {(r["id"], tuple(sorted(r["features"].items()))) for r in recordings_as_map(csv, layout_of(csv)).collect()}
     assert a == b
+
+
+def test_usable_rows_pass_unchanged(spark):
+    from strata.operators.entities import usable_recordings
+
+    df = recordings(spark, [(None, 1.0, 1, 0), (1, math.nan, 1, 0), (2, 1.0, 1, 1), (2, 2.0, 1, 1), (3, 1.0, 1, 0), (3, 1.0, 1, 1)])
+    lay = Layout("id", "class", ("a", "b"))
+    assert sorted(usable_recordings(df, lay).collect()) == sorted([r for r in df.collect() if r["id"] == 2])
+
+
+def test_absent_manifest_is_an_error(spark, tmp_path):
+    from strata.sources.manifest import read_manifest, write_manifest
+
+    with pytest.raises(FileNotFoundError):
+        read_manifest(spark, str(tmp_path / "nothing"))
+    write_manifest(spark, ["b", "a"], str(tmp_path / "m"))
+    write_manifest(spark, ["c", "b", "a"], str(tmp_path / "m"))
+    assert read_manifest(spark, str(tmp_path / "m")) == ["c", "b", "a"]
