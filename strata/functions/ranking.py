@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 1024
 
 # Groups up to this many rows are ordered in one window partition; larger
-# ones are cut into value ranges first.
+# ones are cut into value ranges of about this many rows.
 SINGLE_TASK_ROWS = 200_000
+MAX_BUCKETS = 16_384
 
 _GROUP = "_rank_group"
 
@@ -49,7 +50,8 @@ def rows_before(
     ``bucket_key`` a numeric key that never decreases along it. ``by`` should
     have few distinct values: one row of range bounds is broadcast per group.
     When the caller knows that no group exceeds ``max_group_rows`` rows and
-    that is at most ``SINGLE_TASK_ROWS``, each group is ordered in one window.
+    that is at most ``SINGLE_TASK_ROWS``, each group is ordered in one window;
+    otherwise the bucket count grows with it, keeping buckets near that size.
     """
     by = list(by or [])
     w = (weight if weight is not None else F.lit(1)).cast("long")
@@ -60,6 +62,9 @@ def rows_before(
         return df.withColumn("_rank_w", w).withColumn(
             name, F.coalesce(F.sum("_rank_w").over(earlier_rows), F.lit(0))
         ).drop("_rank_w")
+    if max_group_rows is not None:
+        wanted = -(-max_group_rows // SINGLE_TASK_ROWS)
+        n_buckets = min(max(n_buckets, wanted), MAX_BUCKETS)
     keys = by or [_GROUP]
     x = df.withColumn("_rank_key", bucket_key.cast("double")).withColumn("_rank_w", w)
     if not by:

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from strata.functions import sql
 from strata.session import ship_package
 
+# Default bound on the number of partial d x d matrices that are shuffled.
+MAX_PARTIALS = 2048
+
 # A pair's variance counts as zero when it is this small relative to the sum
 # of squares of its shifted values: rounding noise of a constant column.
 RELATIVE_VARIANCE_FLOOR = 1e-10
@@ -98,7 +101,7 @@ def _partial_sums(d: int):
 def _recentred_totals(group: pd.DataFrame) -> dict[str, np.ndarray]:
     """Sum the partial sums of one matrix row after moving them to a common shift.
 
-    A partial computed with shift s is moved to the reference shift c (the
+    A partial computed with shift s is moved to the common shift c (the
     first partial's) by expanding (x - c) = (x - s) + (s - c).
     """
     stacked = {k: np.stack(group[k].to_numpy()) for k in ("s", "n", "sa", "sb", "saa", "sbb", "sab")}
@@ -160,14 +163,15 @@ def pairwise_correlation(
 
     Columns: a, b (0-based positions in ``cols``), feature_a, feature_b, n (rows
     where both are present) and r (NULL when undefined). NaN counts as missing.
-    ``n_partials`` bounds the number of partial d x d matrices that are shuffled;
-    it defaults to the session's default parallelism.
+    ``n_partials`` bounds the number of partial d x d matrices that are shuffled
+    (partials x d^2 doubles, whatever the row count); it defaults to the
+    session's default parallelism, at most ``MAX_PARTIALS``.
     """
     spark = df.sparkSession
     ship_package(spark)
     d = len(cols)
     prepared = df.selectExpr(*[f"{sql.nan_as_null(c)} AS c{i}" for i, c in enumerate(cols)])
-    n_partials = n_partials or spark.sparkContext.defaultParallelism
+    n_partials = n_partials or min(spark.sparkContext.defaultParallelism, MAX_PARTIALS)
     if prepared.rdd.getNumPartitions() > n_partials:
         prepared = prepared.coalesce(n_partials)
     partials = prepared.mapInArrow(_partial_sums(d), _PARTIAL_SCHEMA)
