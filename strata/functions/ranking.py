@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 1024
 
@@ -48,7 +49,8 @@ def rows_before(
 
     ``order`` must be a strict total order within each group, and
     ``bucket_key`` a numeric key that never decreases along it. ``by`` should
-    have few distinct values: one row of range bounds is broadcast per group.
+    have few distinct values: one row of range bounds per group (at most
+    ``MAX_BUCKETS`` numbers) is collected and broadcast.
     When the caller knows that no group exceeds ``max_group_rows`` rows and
     that is at most ``SINGLE_TASK_ROWS``, each group is ordered in one window;
     otherwise the bucket count grows with it, keeping buckets near that size.
@@ -70,9 +72,15 @@ def rows_before(
     if not by:
         x = x.withColumn(_GROUP, F.lit(0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = x.groupBy(*keys).agg(
+    # Approximate quantiles depend on the order partial summaries are merged,
+    # so the bounds are computed once and reused by every branch of the plan.
+    bound_rows = x.groupBy(*keys).agg(
         F.percentile_approx("_rank_key", probs, 10 * n_buckets).alias("_rank_bounds")
+    ).collect()
+    bound_schema = T.StructType(
+        [x.schema[k] for k in keys] + [T.StructField("_rank_bounds", T.ArrayType(T.DoubleType()))]
     )
+    bounds = df.sparkSession.createDataFrame(bound_rows, bound_schema)
     x = x.join(F.broadcast(bounds), keys).withColumn(
         "_rank_bucket",
         F.size(F.filter("_rank_bounds", lambda b: b < F.col("_rank_key"))),

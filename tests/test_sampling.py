@@ -14,7 +14,7 @@ LAYOUT = Layout("id", "class", ())
 
 
 def subjects(spark, n_pos, n_neg, parts=3):
-    rows = [(1000 + 7 * i, 1) for i in range(n_pos)] + [(5 + 11 * i, 0) for i in range(n_neg)]
+    rows = [(1000 + 7 * i, 1) for i in range(n_pos)] + [(10**6 + 11 * i, 0) for i in range(n_neg)]
     return spark.createDataFrame(rows, "id bigint, class int").repartition(parts)
 
 
@@ -84,3 +84,19 @@ def test_explain_sample_is_smallest_digests(spark):
     got = [r["id"] for r in explain_sample(df, LAYOUT, n=50).collect()]
     ids = [r["id"] for r in df.collect()]
     assert sorted(got) == sorted(sorted(ids, key=lambda i: (digest(0, i), i))[:50])
+
+
+def test_large_groups_are_ranked_in_buckets(spark, monkeypatch):
+    import strata.functions.ranking as ranking
+
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 100)
+    df = subjects(spark, 400, 150, parts=4)
+    got = {r["id"]: r["split"] for r in train_val_split(df, LAYOUT).collect()}
+    ids = sorted(got)
+    want_val = set(sorted(ids, key=lambda i: (digest(10, i), i))[: math.ceil(0.2 * len(ids))])
+    assert {i for i, s in got.items() if s == "validation"} == want_val
+    out = oversample(df, LAYOUT).collect()
+    minority = sorted(r["id"] for r in df.collect() if r["class"] == 0)
+    for r in out:
+        if r["draw"] is not None:
+            assert minority[int(digest(0, r["draw"])[:15], 16) % len(minority)] == r["id"]
