@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import sql
+from strata.operators.models import predict
 from strata.sources.catalog import catalog_side
 
 ALLOWED_MODELS = ("logistic_regression", "random_forest", "xgboost")
@@ -242,3 +243,27 @@ def linear_importance(catalog: DataFrame) -> DataFrame:
     return rows.select("model", F.inline("z")).select(
         "model", "feature", F.abs(F.col("coef")).alias("importance")
     )
+
+
+def score_requests_with_model(
+    validated: DataFrame,
+    name: str,
+    model,
+    manifest: list[str],
+    class_names: dict[int, str] | None = None,
+) -> DataFrame:
+    """Responses for accepted requests of one model, scored by the fitted pipeline itself.
+
+    The manifest features are taken from each request's map (numeric strings as
+    their number) into columns; the model's ``transform`` gives the class-1
+    probability.
+    """
+    accepted = validated.where((F.col("status") == 200) & (F.col("model") == name))
+    columns = accepted.selectExpr(
+        "request_id",
+        *[f"try_cast(features[{sql.literal(f)}] AS DOUBLE) AS {sql.quote(f)}" for f in manifest],
+    )
+    scored = predict(model, columns, id_col="request_id", name=name)
+    return scored.selectExpr(
+        "id AS request_id", "model", *probability_columns("probability_1", class_names)
+    )

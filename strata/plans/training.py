@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from strata.functions import sql
 from strata.operators import metrics, models, profile, sampling, shapley
 from strata.operators.entities import entity_means, split_clean
+from strata.operators.scoring import score_linear_requests, score_requests_with_model, validate_requests
 from strata.plans.preprocess import Preprocessed, preprocess, split_of
 from strata.session import materialize
 from strata.sources.catalog import CATALOG_SCHEMA, read_catalog, require_manifest_columns
@@ -209,3 +210,28 @@ def evaluation_run(
     metrics.leaderboard(result).write.mode("overwrite").parquet(f"{out}/leaderboard")
     metrics.best_model(result).write.mode("overwrite").parquet(f"{out}/best")
     return result.select("model", "accuracy", "f1", "roc_auc")
+
+
+def serve_run(spark: SparkSession, requests_path: str, run_dir: str) -> DataFrame:
+    """Validate and score a table of requests with every model a training run saved.
+
+    Logistic models score from their stored coefficients; the others are loaded
+    once from their saved path and score through ``transform``. Rejected
+    requests go to ``<run_dir>/serving/rejected`` and responses to
+    ``<run_dir>/serving/responses``.
+    """
+    catalog = read_catalog(spark, f"{run_dir}/catalog")
+    validated = materialize(validate_requests(spark.read.parquet(requests_path), catalog), "validated")
+    out = f"{run_dir}/serving"
+    validated.where(F.col("status") != 200).select(
+        "request_id", "sent_at", "model", "status", "reason", "missing"
+    ).write.mode("overwrite").parquet(f"{out}/rejected")
+    responses = score_linear_requests(validated)
+    for entry in catalog.where(F.col("coefficients").isNull()).select("model", "path").collect():
+        model = models.load_model(spark, entry["path"])
+        manifest = read_manifest(spark, f"{entry['path']}/manifest")
+        responses = responses.unionByName(
+            score_requests_with_model(validated, entry["model"], model, manifest)
+        )
+    responses.write.mode("overwrite").parquet(f"{out}/responses")
+    return spark.read.parquet(f"{out}/responses")

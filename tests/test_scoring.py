@@ -100,3 +100,33 @@ def test_scores_use_the_manifest_coefficients(spark):
     assert out["probability_disease"] == pytest.approx(round(p, 4))
     assert out["probability_healthy"] == pytest.approx(round(1 - p, 4))
     assert out["prediction"] == 1 and out["label"] == "Disease"
+
+
+def test_tree_model_requests_are_scored_by_the_fitted_model(spark, tmp_path):
+    import datetime as dt
+
+    import numpy as np
+
+    from strata.operators import models
+    from strata.operators.scoring import score_requests_with_model
+
+    # Made-up training rows and requests for a two-feature forest.
+    rng = np.random.default_rng(1)
+    rows = [(i, float(a), float(b), int(a + b > 0)) for i, (a, b) in enumerate(rng.normal(size=(80, 2)))]
+    df = spark.createDataFrame(rows, "id bigint, ppe double, dfa double, class int")
+    frame = models.training_frame(df, ["ppe", "dfa"])
+    forest = models.fit_model("random_forest", frame, ["ppe", "dfa"], trees=5)
+    t = dt.datetime(2026, 5, 1)
+    bodies = [
+        '{"model": "random_forest", "features": {"ppe": 2.0, "dfa": "1.5"}}',
+        '{"model": "random_forest", "features": {"ppe": -2.0, "dfa": -1.5, "extra": 3}}',
+        '{"model": "random_forest", "features": {"ppe": -2.0}}',
+    ]
+    requests = spark.createDataFrame([(i, t, b) for i, b in enumerate(bodies)], "request_id bigint, sent_at timestamp, body string")
+    validated = validate_requests(requests, catalog(spark))
+    got = {r["request_id"]: r for r in score_requests_with_model(validated, "random_forest", forest, ["ppe", "dfa"]).collect()}
+    assert set(got) == {0, 1}
+    direct = models.predict(forest, spark.createDataFrame([(0, 2.0, 1.5), (1, -2.0, -1.5)], "id bigint, ppe double, dfa double"), "id")
+    for r in direct.collect():
+        assert got[r["id"]]["probability_disease"] == pytest.approx(round(r["probability_1"], 4))
+        assert got[r["id"]]["prediction"] == r["prediction"]
