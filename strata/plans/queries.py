@@ -274,7 +274,7 @@ def stage_funnel(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame
     clean, _ = split_clean(entities, lay)
     clean = materialize(clean)
     pruned, _, manifest = select_features(clean, lay, k=k)
-    pre_pruned, pre_selected = len(pruned.features), len(manifest)
+    n_pruned, n_selected = len(pruned.features), len(manifest)
     split = materialize(split_of(clean, lay))
     train = split.where(F.col("split") == "train").select(lay.id_col, lay.label_col)
     oversampled = sampling.oversample(train, lay)
@@ -297,11 +297,11 @@ def stage_funnel(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame
         stage("raw", rec, d),
         stage("entities", entities, d),
         stage("clean", clean, d),
-        stage("pruned", clean, pre_pruned),
-        stage("selected", clean, pre_selected),
-        stage("train", split.where(F.col("split") == "train"), pre_selected),
-        stage("validation", split.where(F.col("split") == "validation"), pre_selected),
-        stage("train_oversampled", oversampled, pre_selected),
+        stage("pruned", clean, n_pruned),
+        stage("selected", clean, n_selected),
+        stage("train", split.where(F.col("split") == "train"), n_selected),
+        stage("validation", split.where(F.col("split") == "validation"), n_selected),
+        stage("train_oversampled", oversampled, n_selected),
     ]
     out = parts[0]
     for p in parts[1:]:
