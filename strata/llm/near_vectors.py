@@ -18,9 +18,9 @@ CENTRES, CENTRE_SAMPLE = 256, 20_000
 #: Graph degree before edges are made mutual, and candidates among which a vector's neighbours are chosen.
 DEGREE, NEAREST, RANDOM = 12, 48, 24
 #: Candidates that the greedy search keeps, and how far below the threshold it still follows edges.
-BEAM, SLACK = 8, 0.03
+BEAM, SLACK = 16, 0.03
 #: Vectors whose links are counted by brute force, and the share of those that must have been found.
-AUDITED, LEAST_RECALL = 200, 0.98
+AUDITED, LEAST_RECALL = 200, 0.99
 
 
 def unit_rows(column) -> np.ndarray:
@@ -84,11 +84,13 @@ def padded_edges(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return edges
 
 
-def range_search(queries: np.ndarray, nodes: np.ndarray, edges: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def range_search(queries: np.ndarray, nodes: np.ndarray, edges: np.ndarray, threshold: float,
+                 among: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) with a cosine of at least ``threshold``, found by walking the graph.
 
     Each query starts from a medoid of every connected part and moves greedily to nearer nodes, keeping the best few. From
-    what it then has within range it follows edges as long as they lead to more nodes in range.
+    what it then has within range it follows edges as long as they lead to more nodes in range. With ``among``, the queries
+    are the nodes themselves, and each has itself within range.
     """
     count, centre = len(nodes), nodes @ nodes.mean(axis=0)
     a, k = np.nonzero(edges >= 0)
@@ -102,6 +104,8 @@ def range_search(queries: np.ndarray, nodes: np.ndarray, edges: np.ndarray, thre
     near, q = [(rows := np.nonzero(first >= threshold - SLACK))[0] * count + medoids[rows[1]]], np.arange(len(queries))
     ids, score = medoids[keep], np.take_along_axis(first, keep, 1)
     to_visit = score.copy()
+    if among:
+        near.append(q * count + q)
     while len(q):
         best = to_visit.argmax(axis=1)
         rows = np.arange(len(q))
@@ -193,7 +197,7 @@ def search_graph(members: DataFrame, graph: DataFrame, threshold: float) -> Data
         lists = table["neighbours"].to_pylist()
         edges = [(i, place[other]) for i, own in enumerate(node) for other in lists[own] if other in place]
         start, end = np.array(edges, np.int64).reshape(-1, 2).T
-        a, b = range_search(vectors[query], vectors[node], padded_edges(len(node), start, end), threshold)
+        a, b = range_search(vectors[query], vectors[node], padded_edges(len(node), start, end), threshold, left == right)
         a, b = query[a], node[b]
         a, b = np.minimum(a, b), np.maximum(a, b)
         a, b = np.divmod(np.unique((a * len(ids) + b)[a != b]), len(ids))
@@ -271,7 +275,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     points = materialize(rows.where("sound AND vec_id IS NOT NULL").groupBy(*key).agg(
         F.min("vec_id").alias("first"), F.count("*").alias("weight"), F.min_by("embedding", "vec_id").alias("embedding")
     ).withColumn("width", F.size("embedding")), "points")
-    overlap = 2
+    overlap = 3
     while True:
         members = assign_shards(points, overlap)
         found = search_graph(members, build_graph(members), threshold)

@@ -152,7 +152,8 @@ def join_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFram
     owners = described.where("part IS NULL")
     copies = materialize(owners.where("n_shingles > 0").groupBy(*digest).agg(
         F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"), "copies").drop("copies")
-    same = materialize(owners.join(copies, digest, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "same")
+    same = materialize(owners.join(copies, digest, "left").select("doc_id", "n_shingles",
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("first")), "same")
     others = same.where("doc_id != first").select("doc_id").distinct()
 
     distinct = join_narrow(docs.select("doc_id", "text"), others, "doc_id", "left_anti").where("doc_id IS NOT NULL")

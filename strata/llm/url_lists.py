@@ -22,7 +22,7 @@ def listing_intervals(entries: DataFrame) -> DataFrame:
 
 def url_patterns(url) -> F.Column:
     """All patterns that would list a URL: its host, the domains above that, and the host with each leading part of the path."""
-    host = F.rtrim(F.lit("."), F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:\s]+)", 1)))
+    host = F.rtrim(F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:\s]+)", 1)), F.lit("."))
     path = F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*/([^?#]*)", 1))
     labels, parts = F.split(host, r"\."), F.filter(F.split(path, "/"), lambda part: part != "")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
