@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from strata.functions import sql
 from strata.session import ship_package
 
-# Default bound on the number of partial d x d matrices that are shuffled.
-MAX_PARTIALS = 2048
+# Groups in which the partial d x d matrices are summed before all are.
+FIRST_SUMS = 64
 
 # A pair's variance counts as zero when it is this small relative to the sum
 # of squares of its shifted values: rounding noise of a constant column.
@@ -119,6 +119,13 @@ def _recentred_totals(group: pd.DataFrame) -> dict[str, np.ndarray]:
     }
 
 
+def _first_sums(group: pd.DataFrame) -> pd.DataFrame:
+    """Some partial sums of one matrix row as one, at the first one's shift."""
+    totals = _recentred_totals(group)
+    row = {"a": group["a"].iloc[0], "s": group["s"].iloc[0], **totals}
+    return pd.DataFrame({name: [value] for name, value in row.items()})
+
+
 def _finish(names: list[str]):
     name_array = np.asarray(names, dtype=object)
 
@@ -157,25 +164,22 @@ def pairwise_correlation(
     df: DataFrame,
     cols: list[str],
     include_diagonal: bool = False,
-    n_partials: int | None = None,
 ) -> DataFrame:
     """Pearson r for every pair of ``cols`` with a before b in the given order.
 
     Columns: a, b (0-based positions in ``cols``), feature_a, feature_b, n (rows
     where both are present) and r (NULL when undefined). NaN counts as missing.
-    ``n_partials`` bounds the number of partial d x d matrices that are shuffled
-    (partials x d^2 doubles, whatever the row count); it defaults to the
-    session's default parallelism, at most ``MAX_PARTIALS``.
+    Each task that reads rows gives one partial d x d matrix. These are summed in
+    two steps, so that no task gets those of all others at once.
     """
     spark = df.sparkSession
     ship_package(spark)
     d = len(cols)
     prepared = df.selectExpr(*[f"{sql.nan_as_null(c)} AS c{i}" for i, c in enumerate(cols)])
-    n_partials = n_partials or min(spark.sparkContext.defaultParallelism, MAX_PARTIALS)
-    if prepared.rdd.getNumPartitions() > n_partials:
-        prepared = prepared.coalesce(n_partials)
     partials = prepared.mapInArrow(_partial_sums(d), _PARTIAL_SCHEMA)
-    pairs = partials.groupBy("a").applyInPandas(_finish(list(cols)), _PAIR_SCHEMA)
+    part = F.pmod(F.spark_partition_id(), F.lit(FIRST_SUMS)).alias("_part")
+    sums = partials.select("*", part).groupBy("a", "_part").applyInPandas(_first_sums, _PARTIAL_SCHEMA)
+    pairs = sums.groupBy("a").applyInPandas(_finish(list(cols)), _PAIR_SCHEMA)
     if not include_diagonal:
         pairs = pairs.where(F.col("b") > F.col("a"))
     return pairs

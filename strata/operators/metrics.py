@@ -120,11 +120,11 @@ def compare_models(scored: DataFrame, by: list[str] | None = None, rounded: bool
 
 
 def accuracy(scored: DataFrame) -> DataFrame:
-    return compare_models(scored).select("model", "accuracy")
+    return _counts(scored, ["model"]).select("model", round4(accuracy_expr()).alias("accuracy"))
 
 
 def f1_score(scored: DataFrame) -> DataFrame:
-    return compare_models(scored).select("model", "f1")
+    return _counts(scored, ["model"]).select("model", round4(f1_expr()).alias("f1"))
 
 
 def classification_report(scored: DataFrame, class_names: dict[int, str] | None = None) -> DataFrame:

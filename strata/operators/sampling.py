@@ -1,9 +1,9 @@
 """Reproducible holdout splits, oversampling, class weights and the explanation sample.
 
 Membership is decided by md5 digests of the seed and the id, so a split is the
-same in any engine and for any partitioning. Exact sizes come from the
-range-bucketed running counts in ``strata.functions.ranking``; no step sorts a
-whole table in one task.
+same in any engine and for any partitioning. The split finds the digest at which
+it cuts by counting, and oversampling numbers its pool with the running counts
+in ``strata.functions.ranking``; no step sorts a whole table in one task.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.ranking import hex_prefix_number, md5_key, rows_before
+from strata.functions.ranking import hex_prefix_number, md5_key, rows_before, smallest_digests_end
 from strata.sources.recordings import Layout
 
 
@@ -35,33 +35,22 @@ def train_val_split(
     made within each class. Adds the column ``split`` to every input row.
     """
     idc = F.col(f"`{layout.id_col}`")
-    by = [layout.label_col] if stratify else []
-    size = Decimal(str(test_size))
-    if by:
-        counts = _class_counts(entities, layout.label_col)
-        quota = F.lit(None).cast("long")
-        for c, n_c in counts.items():
-            k = int((n_c * size).to_integral_value(rounding="ROUND_CEILING"))
-            quota = F.when(F.col(layout.label_col) == c, F.lit(k)).otherwise(quota)
-        largest = max(counts.values(), default=0)
+    digest, size = md5_key(f"{seed}:", idc), Decimal(str(test_size))
+    if stratify:
+        label = F.col(f"`{layout.label_col}`")
+        groups = {c: (label == c, n) for c, n in _class_counts(entities, layout.label_col).items()}
     else:
-        largest = entities.count()
-        quota = F.lit(int((largest * size).to_integral_value(rounding="ROUND_CEILING")))
-    marked = entities.withColumn("_split_digest", md5_key(f"{seed}:", idc))
-    ranked = rows_before(
-        marked,
-        bucket_key=hex_prefix_number(F.col("_split_digest")),
-        order=[F.col("_split_digest"), idc],
-        by=by,
-        name="_split_before",
-        max_group_rows=largest,
-    ).withColumn("_split_k", quota)
-    return ranked.withColumn(
-        "split",
-        F.when(F.col("_split_before") < F.col("_split_k"), F.lit("validation")).otherwise(
-            F.lit("train")
-        ),
-    ).drop("_split_digest", "_split_before", "_split_k")
+        groups = {None: (F.lit(True), entities.count())}
+    held_out = F.lit(False)
+    for own, n in groups.values():
+        k = int((n * size).to_integral_value(rounding="ROUND_CEILING"))
+        last = smallest_digests_end(entities.where(own), digest, idc, k)
+        if last is not None:
+            within = (digest < last[0]) | ((digest == last[0]) & (idc <= last[1]))
+            held_out = held_out | (own & within)
+    return entities.withColumn(
+        "split", F.when(held_out, F.lit("validation")).otherwise(F.lit("train"))
+    )
 
 
 def oversample(train: DataFrame, layout: Layout, seed: int = 0, ratio: float = 1.0) -> DataFrame:

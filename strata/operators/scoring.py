@@ -35,18 +35,37 @@ def _number(text: str) -> str:
     )
 
 
+def earliest(rows: DataFrame) -> DataFrame:
+    """One row per request_id, the one sent first; ``rows`` has ``sent_at``.
+
+    Retries repeat a request's body, so they differ in nothing else. Done on
+    narrow rows, after the bodies have been read.
+    """
+    others = [c for c in rows.columns if c != "request_id"]
+    first = F.min_by(F.struct(*others), "sent_at").alias("_first")
+    return rows.groupBy("request_id").agg(first).select("request_id", "_first.*")
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """One row per distinct request_id with the parsed features and the model name.
+    """The parsed features and the model name of each row.
 
-    Retries repeat the same request_id with the same body, so any copy will do.
+    A body must be one JSON object and nothing else, with names in double
+    quotes, and ``features`` an object itself.
     Columns: request_id, sent_at, features (map of name to raw text), model
     (after defaulting; NULL for a bad body), body_ok, values_ok.
     """
-    distinct = requests.dropDuplicates(["request_id"])
-    top = distinct.selectExpr(
+    # As the only element of an array, a body with text after the object does not parse.
+    # Read as a struct field, features given as a string or a list are NULL.
+    strict = "map('allowSingleQuotes', 'false')"
+    top = requests.selectExpr(
         "request_id",
         "sent_at",
-        "from_json(body, 'map<string,string>') AS _top",
+        f"from_json(concat('[', body, ']'), 'array<map<string,string>>', {strict}) AS _all",
+        f"from_json(concat('[', body, ']'), 'array<struct<features:map<string,string>>>', {strict}) AS _typed",
+    ).selectExpr(
+        "request_id",
+        "sent_at",
+        "CASE WHEN size(_all) = 1 AND get(_typed, 0).features IS NOT NULL THEN _all[0] END AS _top",
     )
     parsed = top.selectExpr(
         "request_id",
@@ -69,7 +88,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def validate_requests(
     requests: DataFrame, catalog: DataFrame, allowed: tuple[str, ...] = ALLOWED_MODELS
 ) -> DataFrame:
-    """Accept or reject each distinct request; the first failure wins.
+    """``judge_requests`` for a table of requests, with one row per distinct request_id."""
+    return earliest(judge_requests(requests, catalog, allowed))
+
+
+def judge_requests(
+    requests: DataFrame, catalog: DataFrame, allowed: tuple[str, ...] = ALLOWED_MODELS
+) -> DataFrame:
+    """Accept or reject each request, retries included; the first failure wins.
 
     422 ``bad_body``: body NULL, not JSON, or ``features`` missing or not an
     object. 422 ``bad_value``: a feature value (extras included) is NULL, not a
@@ -149,6 +175,22 @@ def probability_columns(p: str, class_names: dict[int, str] | None = None) -> li
     ]
 
 
+def request_outcomes(validated: DataFrame) -> DataFrame:
+    """The outcome of each distinct request, and the class-1 probability ``p`` by a linear model."""
+    accepted = "status = 200 AND coefficients IS NOT NULL"
+    return earliest(
+        validated.selectExpr(
+            "request_id", "sent_at", "model", "status", "reason", "missing",
+            f"CASE WHEN {accepted} THEN 1D / (1D + exp(-({_margin_from_map()}))) END AS p",
+        )
+    )
+
+
+def responses(outcomes: DataFrame, class_names: dict[int, str] | None = None) -> DataFrame:
+    """Responses to the requests that a linear model has scored."""
+    return outcomes.where("p IS NOT NULL").selectExpr("request_id", "model", *probability_columns("p", class_names))
+
+
 def score_linear_requests(validated: DataFrame, class_names: dict[int, str] | None = None) -> DataFrame:
     """Responses for accepted requests whose model has coefficients (logistic).
 
@@ -231,7 +273,7 @@ def predict_from_margin(margins: DataFrame, class_names: dict[int, str] | None =
         "id",
         "margin",
         f"round({p}, 4) AS {sql.quote('probability_' + pos)}",
-        f"round(1 - {p}, 4) AS {sql.quote('probability_' + neg)}",
+        f"round(1 - round({p}, 4), 4) AS {sql.quote('probability_' + neg)}",
     )
 
 

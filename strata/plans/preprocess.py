@@ -86,7 +86,7 @@ def preprocess(
     if fit_on == "train":
         split = materialize(split_of(clean, layout, test_size, split_seed))
         train_ids = split.where(F.col("split") == "train").select(sql.quote(layout.id_col))
-        fit_rows = clean.join(train_ids, layout.id_col, "left_semi")
+        fit_rows = materialize(clean.join(train_ids, layout.id_col, "left_semi"))
     pruned, selection, manifest = select_features(fit_rows, layout, k, threshold, absolute)
     if out_dir is not None:
         base = out_dir.rstrip("/")

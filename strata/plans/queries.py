@@ -404,21 +404,24 @@ def least_important_features(spark: SparkSession, tables_dir: str, k: int = 20)
 
 def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_table(spark, tables_dir, "requests")
-    return scoring.validate_requests(requests, _catalog(spark, tables_dir))
+    return scoring.judge_requests(requests, _catalog(spark, tables_dir))
 
 
-def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status and reason per distinct request; rejected requests go to a side table."""
-    validated = materialize(_validated(spark, tables_dir))
-    out = fresh_dir(spark, "requests-check")
-    validated.where(F.col("status") != 200).select(
+def _write_rejected(outcomes: DataFrame, out: str) -> None:
+    outcomes.where(F.col("status") != 200).select(
         "request_id", "sent_at", "model", "status", "reason", "missing"
     ).write.parquet(f"{out}/rejected")
-    return scoring.validation_outcomes(validated)
+
+
+def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and reason per distinct request; rejected requests go to a side table."""
+    outcomes = materialize(scoring.request_outcomes(_validated(spark, tables_dir)))
+    _write_rejected(outcomes, fresh_dir(spark, "requests-check"))
+    return scoring.validation_outcomes(outcomes)
 
 
 def request_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.rejection_summary(_validated(spark, tables_dir))
+    return scoring.rejection_summary(scoring.request_outcomes(_validated(spark, tables_dir)))
 
 
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,12 +429,10 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rejected requests and responses are written to tables in a fresh folder.
     """
-    validated = materialize(_validated(spark, tables_dir))
+    outcomes = materialize(scoring.request_outcomes(_validated(spark, tables_dir)))
     out = fresh_dir(spark, "scoring")
-    validated.where(F.col("status") != 200).select(
-        "request_id", "sent_at", "model", "status", "reason", "missing"
-    ).write.parquet(f"{out}/rejected")
-    scoring.score_linear_requests(validated).write.parquet(f"{out}/responses")
+    _write_rejected(outcomes, out)
+    scoring.responses(outcomes).write.parquet(f"{out}/responses")
     return spark.read.parquet(f"{out}/responses")
 
 

@@ -20,5 +20,5 @@ margins AS (
     HAVING count(l.value) = any_value(t.k)
 )
 SELECT model, id, margin, round(1 / (1 + exp(-margin)), 4) AS probability_disease,
-       round(1 - 1 / (1 + exp(-margin)), 4) AS probability_healthy
+       round(1 - round(1 / (1 + exp(-margin)), 4), 4) AS probability_healthy
 FROM margins

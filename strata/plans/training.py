@@ -110,7 +110,7 @@ def training_run(
     """Run the whole training job; one row per saved model with the row counts."""
     data = training_data(spark, recordings_path, out_dir, k=k, test_size=test_size)
     profile.profile_table(
-        spark.read.parquet(recordings_path)
+        read_recordings(spark, recordings_path)
     ).write.mode("overwrite").parquet(f"{out_dir}/profile")
     data.split.write.mode("overwrite").parquet(f"{out_dir}/split")
     fitted = models.fit_models(data.train, data.pre.manifest, which, seed=seed, rounds=rounds, trees=trees)

@@ -6,6 +6,7 @@ order. Reading an absent manifest is an error, never an empty list.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,9 @@ def read_manifest_frame(spark: SparkSession, path: str) -> DataFrame:
     try:
         df = spark.read.schema(MANIFEST_SCHEMA).json(path)
         df.limit(1).collect()
-    except Exception as err:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"no feature manifest at {path}") from err
     return df.select(F.col("pos").cast("int"), "feature")
 

@@ -83,15 +83,26 @@ def read_recordings(
 ) -> DataFrame:
     """Read recordings from Parquet or a headed CSV with a declared schema.
 
-    Parquet carries its schema in the file footer. For CSV the header line gives
-    the column names in file order, and ``declared_schema`` gives the types;
-    nothing is inferred from the values. Values are returned as stored; NaN
+    The file's header or footer gives the column names in order, and
+    ``declared_schema`` their types: a CSV is read with them, and a Parquet file
+    whose id or label is not an integer, or that has a feature without numbers,
+    is refused unless ``schema`` says otherwise. Nothing is inferred from values. Values are returned as stored; NaN
     handling is the caller's choice (see ``nan_to_null``).
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "parquet":
         reader = spark.read.schema(schema) if schema is not None else spark.read
         df = reader.parquet(path)
+        wrong = [
+            f"{have.name} is {have.dataType.simpleString()}, not {want.dataType.simpleString()}"
+            for have, want in zip(df.schema, declared_schema(df.columns, id_col, label_col))
+            if not isinstance(
+                have.dataType,
+                T.NumericType if isinstance(want.dataType, T.DoubleType) else T.IntegralType,
+            )
+        ]
+        if schema is None and wrong:
+            raise ValueError(f"{path} does not have the declared schema: {', '.join(wrong)}")
     elif fmt == "csv":
         if schema is None:
             header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.scoring import score_linear_requests, validate_requests
+from strata.operators.scoring import judge_requests, score_linear_requests
 from strata.sources.catalog import read_catalog
 
 REQUEST_SCHEMA = "request_id bigint, sent_at timestamp, body string"
@@ -57,11 +57,11 @@ def start_scoring(
     base = out_dir.rstrip("/")
     queries = []
     for sink, build in (
-        ("responses", lambda v: score_linear_requests(v)),
-        ("rejected", lambda v: v.where(F.col("status") != 200).select(*REJECTED_COLUMNS)),
+        ("responses", lambda v: score_linear_requests(v).dropDuplicates(["request_id"])),
+        ("rejected", lambda v: v.where(F.col("status") != 200).select(*REJECTED_COLUMNS).dropDuplicates(["request_id"])),
     ):
         stream = request_stream(spark, source_dir, fmt, max_files_per_trigger)
-        validated = validate_requests(stream, catalog)
+        validated = judge_requests(stream, catalog)
         writer = (
             build(validated)
             .writeStream.format("parquet")

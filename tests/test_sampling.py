@@ -100,3 +100,17 @@ def test_large_groups_are_ranked_in_buckets(spark, monkeypatch):
     for r in out:
         if r["draw"] is not None:
             assert minority[int(digest(0, r["draw"])[:15], 16) % len(minority)] == r["id"]
+
+
+def test_split_counts_down_to_the_cut(spark, monkeypatch):
+    """With few rows ordered at once, the digest is narrowed down in several steps, within classes too."""
+    import strata.functions.ranking as ranking
+
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 2)
+    monkeypatch.setattr(ranking, "DIGEST_STEP", 1)
+    df = subjects(spark, 90, 41, parts=3)
+    got = {r["id"]: (r["class"], r["split"]) for r in train_val_split(df, LAYOUT, stratify=True).collect()}
+    for label in (0, 1):
+        ids = sorted((i for i, (c, _) in got.items() if c == label), key=lambda i: (digest(10, i), i))
+        held = {i for i in ids if got[i][1] == "validation"}
+        assert held == set(ids[: math.ceil(0.2 * len(ids))])

@@ -54,6 +54,13 @@ def expected(body, manifests):
 
 # Request bodies below are made up for the test.
 BODIES = [
+    '{"features": {"ppe": 1.5, "dfa": 0.2, "gender": 1}} trailing',
+    '{"features": {"ppe": 1.5, "dfa": 0.2, "gender": 1}}}',
+    '{"features": {"ppe": 1.5, "dfa": 0.2, "gender": 1}}, {}',
+    "{'features': {'ppe': 1.5, 'dfa': 0.2, 'gender': 1}}",
+    '{"features": "{\\"ppe\\": 1.5, \\"dfa\\": 0.2, \\"gender\\": 1}"}',
+    '[{"features": {"ppe": 1.5, "dfa": 0.2, "gender": 1}}]',
+    "",
     '{"features": {"ppe": 1.5, "dfa": 0.2, "gender": 1}}',
     '{"features": {"ppe": "2.5", "dfa": 0.2, "gender": 1, "extra": 4}, "model": "logistic_regression"}',
     '{"features": {"ppe": NaN, "dfa": 0.2, "gender": 1}}',
