@@ -186,6 +186,15 @@ def request_outcomes(validated: DataFrame) -> DataFrame:
     )
 
 
+def request_values(validated: DataFrame) -> DataFrame:
+    """The value of every manifest feature in each distinct accepted request: model, feature, value."""
+    accepted = validated.where("status = 200").selectExpr(
+        "request_id", "sent_at", "model", "manifest",
+        "transform(manifest, f -> try_cast(features[f] AS DOUBLE)) AS vals",
+    )
+    return earliest(accepted).selectExpr("model", "inline(arrays_zip(manifest, vals)) AS (feature, value)")
+
+
 def responses(outcomes: DataFrame, class_names: dict[int, str] | None = None) -> DataFrame:
     """Responses to the requests that a linear model has scored."""
     return outcomes.where("p IS NOT NULL").selectExpr("request_id", "model", *probability_columns("p", class_names))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import sql
-from strata.operators import metrics, profile, sampling, scoring
+from strata.operators import metrics, monitoring, profile, sampling, scoring
 from strata.operators import models as _models
 from strata.operators import shapley as _shapley
 from strata.operators.correlation import correlated_pairs as _correlated
@@ -517,6 +517,12 @@ def training_run(spark: SparkSession, tables_dir: str, which: str = "all") -> Da
     return _training.training_run(spark, table_path(tables_dir, "recordings"), out, which)
 
 
+def leak_free_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training job with features selected on training subjects only, and each model's validation metrics."""
+    out = fresh_dir(spark, "training-run")
+    return _training.training_run(spark, table_path(tables_dir, "recordings"), out, fit_on="train")
+
+
 def evaluation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train all three models, then evaluate them from what the training run saved."""
     out = fresh_dir(spark, "evaluation-run")
@@ -634,6 +640,22 @@ def shapley_summary(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFr
     return _shapley.shapley_summary(linear_shapley_exact(spark, tables_dir), k)
 
 
+def auc_difference_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the validation ROC-AUC of each two models differs by more than chance."""
+    return monitoring.auc_difference_test(_scores(spark, tables_dir))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the values in accepted requests have moved from the training subjects', by model and feature."""
+    values = scoring.request_values(_validated(spark, tables_dir))
+    clean, _, lay = _clean(spark, tables_dir)
+    train = split_of(clean, lay).where(F.col("split") == "train").select(lay.id_col)
+    named = {f for row in _catalog(spark, tables_dir).select("features").collect() for f in row[0]}
+    wanted = [f for f in lay.features if f in named]
+    reference = clean.join(train, lay.id_col, "left_semi").select(lay.id_col, *[F.col(f"`{f}`").cast("double") for f in wanted])
+    return monitoring.feature_drift(materialize(reference, "reference"), materialize(values, "values"), lay.id_col)
+
+
 def calibration_table(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """How well each model's validation probabilities match the observed positive rate, per bin."""
     return metrics.calibration_table(_scores(spark, tables_dir), bins)

@@ -16,6 +16,7 @@ Layout of a run folder::
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -50,11 +51,18 @@ def training_data(
     k: int = 30,
     test_size: float = 0.2,
     oversample: bool = True,
+    fit_on: str = "all",
 ) -> TrainingData:
-    """Preprocessed subjects, the split, and the rows models are fitted on."""
-    pre = preprocess(spark, recordings_path, out_dir=f"{out_dir}/preprocess" if out_dir else None, k=k)
+    """Preprocessed subjects, the split, and the rows models are fitted on.
+
+    With ``fit_on="train"`` the features are selected on training subjects only.
+    """
+    pre = preprocess(
+        spark, recordings_path, out_dir=f"{out_dir}/preprocess" if out_dir else None, k=k, fit_on=fit_on,
+        test_size=test_size,
+    )
     lay = pre.layout
-    split = materialize(split_of(pre.clean, lay, test_size=test_size))
+    split = pre.split if pre.split is not None else materialize(split_of(pre.clean, lay, test_size=test_size))
     keys = split.where(F.col("split") == "train").select(lay.id_col, lay.label_col)
     rows = sampling.oversample(keys, lay) if oversample else keys
     features = pre.clean.select(sql.quote(lay.id_col), *[sql.quote(f) for f in pre.manifest])
@@ -106,9 +114,14 @@ def training_run(
     seed: int = 42,
     rounds: int = 100,
     trees: int = 100,
+    fit_on: str = "all",
 ) -> DataFrame:
-    """Run the whole training job; one row per saved model with the row counts."""
-    data = training_data(spark, recordings_path, out_dir, k=k, test_size=test_size)
+    """Run the whole training job; one row per saved model with the row counts.
+
+    With ``fit_on="train"`` validation subjects have no part in selecting the
+    features, and the rows also hold accuracy, f1 and roc_auc on them.
+    """
+    data = training_data(spark, recordings_path, out_dir, k=k, test_size=test_size, fit_on=fit_on)
     profile.profile_table(
         read_recordings(spark, recordings_path)
     ).write.mode("overwrite").parquet(f"{out_dir}/profile")
@@ -117,13 +130,25 @@ def training_run(
     params = {n: models.hyper_parameters(n, seed, rounds, trees) for n in fitted}
     catalog = save_run_models(spark, fitted, data.pre.manifest, out_dir, params)
     names = list(fitted)
-    return catalog.where(F.col("model").isin(names)).select(
+    saved = catalog.where(F.col("model").isin(names)).select(
         "model",
         "kind",
         F.size("features").cast("int").alias("n_features"),
         F.lit(data.n_train_rows).cast("long").alias("n_train_rows"),
         F.lit(data.n_validation_rows).cast("long").alias("n_validation_rows"),
     )
+    data.train.unpersist()
+    if fit_on != "train":
+        return saved
+    lay = data.pre.layout
+    labels = data.validation.select(
+        F.col(f"`{lay.id_col}`").alias("id"), F.col(f"`{lay.label_col}`").cast("int").alias("label")
+    )
+    parts = [models.predict(model, data.validation, lay.id_col, name) for name, model in fitted.items()]
+    scored = functools.reduce(DataFrame.unionByName, parts).join(labels, "id").select(
+        "model", "id", "label", F.col("probability_1").alias("score"), "prediction"
+    )
+    return saved.join(metrics.compare_models(materialize(scored)).drop("n"), "model")
 
 
 def _values(df: DataFrame, id_col: str, features: list[str]) -> DataFrame:
