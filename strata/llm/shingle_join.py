@@ -128,9 +128,10 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) ->
     size = lambda column: F.aggregate(column, F.lit(0), lambda total, n: total + n)
     # suffix filter, on the narrow columns: what two sets can share at most, added up over the parts of the hash range
     most = size(F.zip_with("spread_a", "spread_b", lambda m, n: F.least(m, n)))
-    similar = lambda shared: shared * (100 + percent) >= (size(F.col("spread_a")) + size(F.col("spread_b"))) * percent
-    near = pairs.join(side("a", "spread"), "a").join(side("b", "spread"), "b").where(similar(most))
-    both = near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+    similar = lambda shared: shared * (100 + percent) >= F.col("sizes") * percent
+    near = join_narrow(side("a", "spread"), pairs, "a", "inner").join(side("b", "spread"), "b").withColumn(
+        "sizes", size("spread_a") + size("spread_b")).where(similar(most)).select("a", "b", "sizes")
+    both = join_narrow(side("a", "shingles"), materialize(near, "near"), "a", "inner").join(side("b", "shingles"), "b")
     return both.where(similar(F.size(F.array_intersect("shingles_a", "shingles_b")))).select("a", "b")
 
 
@@ -159,18 +160,18 @@ def join_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFram
     distinct = join_narrow(docs.select("doc_id", "text"), others, "doc_id", "left_anti").where("doc_id IS NOT NULL")
     prefixes = materialize(rare_prefixes(distinct, add_cells(described), width, percent), "prefixes")
     listed = prefixes.select("doc_id", "size", F.posexplode("prefix").alias("place", "shingle"))
-    earliest = F.min(F.struct("place", "doc_id", "size"))
-    lists = materialize(listed.groupBy("shingle").agg(earliest.alias("lead"), F.count("*").alias("n")).where("n > 1"), "lists")
-    shared = materialize(listed.join(lists.drop("n"), "shingle"), "shared")
+    lists = materialize(listed.groupBy("shingle").count().where("count > 1").select("shingle"), "lists")
+    shared = materialize(listed.join(lists, "shingle"), "shared")
+    leads = materialize(shared.groupBy("shingle").agg(F.min(F.struct("place", "doc_id", "size")).alias("lead")), "leads")
 
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    first = materialize(shared.where(F.col("doc_id") != F.col("lead.doc_id")).where(
+    first = materialize(shared.join(leads, "shingle").where(F.col("doc_id") != F.col("lead.doc_id")).where(
         can_be_similar(F.col("size"), F.col("place"), F.col("lead.size"), F.col("lead.place"), percent)
     ).select(*pair("doc_id", "lead.doc_id")).distinct(), "pairs")
     links = materialize(verify_pairs(first, distinct, width, percent), "links")
 
     groups = connected_components(links)
-    grouped = join_narrow(shared.drop("lead"), groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+    grouped = join_narrow(shared, groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     open_lists = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     apart = materialize(grouped.join(materialize(open_lists.select("shingle"), "open"), "shingle"), "apart")
