@@ -70,46 +70,41 @@ def entity_mean_long(entities: DataFrame, layout: Layout) -> DataFrame:
     return entities.selectExpr(sql.quote(layout.id_col), zipped)
 
 
-def _conflicting_ids(recordings: DataFrame, layout: Layout) -> DataFrame:
-    """Ids whose rows carry more than one label value, with ``_conflict`` true."""
+def conflicting_ids(recordings: DataFrame, layout: Layout) -> DataFrame:
+    """Ids whose rows carry more than one label value (``_conflict_id``)."""
     key, label = sql.quote(layout.id_col), sql.quote(layout.label_col)
     return sql.group_by(
         recordings,
         [f"{key} AS _conflict_id"],
         [f"min({label}) <> max({label}) AS _conflict"],
         where=f"{key} IS NOT NULL",
-    ).where("_conflict")
+    ).where("_conflict").select("_conflict_id")
 
 
-def recording_problems(recordings: DataFrame, layout: Layout) -> DataFrame:
+def recording_problems(recordings: DataFrame, layout: Layout, conflicts: DataFrame) -> DataFrame:
     """Rows the preprocessing cannot use, one row per (recording, reason).
 
     Reasons: ``null_id`` (the key is missing), ``missing_value`` (a feature is
     NULL or NaN) and ``label_conflict`` (the subject's rows carry both labels).
     A row can appear under several reasons. Columns: every recording column and
-    ``reason``.
+    ``reason``. ``conflicts`` is the written result of ``conflicting_ids``: as
+    its size is known, Spark sends it to the recordings while it is small.
     """
     key = sql.quote(layout.id_col)
-    tagged = recordings.join(
-        _conflicting_ids(recordings, layout), q(layout.id_col) == F.col("_conflict_id"), "left"
-    )
+    tagged = recordings.join(conflicts, q(layout.id_col) == F.col("_conflict_id"), "left")
     reasons = (
         "filter(array("
         f"CASE WHEN {key} IS NULL THEN 'null_id' END, "
         f"CASE WHEN {key} IS NOT NULL AND {sql.any_null(layout.features)} THEN 'missing_value' END, "
-        "CASE WHEN _conflict IS NOT NULL THEN 'label_conflict' END"
+        "CASE WHEN _conflict_id IS NOT NULL THEN 'label_conflict' END"
         "), r -> r IS NOT NULL)"
     )
     cols = [sql.quote(c) for c in recordings.columns]
     return tagged.selectExpr(*cols, f"explode({reasons}) AS reason")
 
 
-def validate_recordings(recordings: DataFrame, layout: Layout) -> DataFrame:
-    """Per (id, reason) with at least one problem row: the number of such rows.
-
-    Accepts the recordings, or the quarantine table ``recording_problems`` wrote.
-    """
-    problems = recordings if "reason" in recordings.columns else recording_problems(recordings, layout)
+def count_problems(problems: DataFrame, layout: Layout) -> DataFrame:
+    """Per (id, reason) in a table of ``recording_problems``: the number of rows."""
     return (
         problems
         .groupBy(q(layout.id_col).alias(layout.id_col), "reason")
@@ -117,9 +112,8 @@ def validate_recordings(recordings: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def usable_recordings(recordings: DataFrame, layout: Layout) -> DataFrame:
+def usable_recordings(recordings: DataFrame, layout: Layout, conflicts: DataFrame) -> DataFrame:
     """Rows with no problem at all, passed on unchanged."""
     key = sql.quote(layout.id_col)
     ok = recordings.where(f"{key} IS NOT NULL AND NOT {sql.any_null(layout.features)}")
-    conflicted = _conflicting_ids(recordings, layout).select("_conflict_id")
-    return ok.join(conflicted, q(layout.id_col) == F.col("_conflict_id"), "left_anti")
+    return ok.join(conflicts, q(layout.id_col) == F.col("_conflict_id"), "left_anti")

@@ -34,7 +34,9 @@ def round4(c):
     return F.round(c, 4)
 
 
-def _counts(scored: DataFrame, by: list[str]) -> DataFrame:
+def confusion_counts(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per group: its rows (``n``), and those in each cell of the confusion matrix."""
+    by = list(by or ["model"])
     y, p = F.col("label"), F.col("prediction")
     return scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
@@ -108,7 +110,7 @@ def compare_models(scored: DataFrame, by: list[str] | None = None, rounded: bool
     """One row per group: n, accuracy, positive-class F1 and ROC-AUC (4 places)."""
     by = list(by or ["model"])
     r = round4 if rounded else (lambda c: c)
-    counts = _counts(scored, by)
+    counts = confusion_counts(scored, by)
     metrics = counts.select(
         *by,
         F.col("n").cast("long"),
@@ -120,17 +122,17 @@ def compare_models(scored: DataFrame, by: list[str] | None = None, rounded: bool
 
 
 def accuracy(scored: DataFrame) -> DataFrame:
-    return _counts(scored, ["model"]).select("model", round4(accuracy_expr()).alias("accuracy"))
+    return confusion_counts(scored, ["model"]).select("model", round4(accuracy_expr()).alias("accuracy"))
 
 
 def f1_score(scored: DataFrame) -> DataFrame:
-    return _counts(scored, ["model"]).select("model", round4(f1_expr()).alias("f1"))
+    return confusion_counts(scored, ["model"]).select("model", round4(f1_expr()).alias("f1"))
 
 
 def classification_report(scored: DataFrame, class_names: dict[int, str] | None = None) -> DataFrame:
     """Per model: precision, recall, F1 and support per class, accuracy, macro and weighted rows."""
     names = class_names or DEFAULT_CLASS_NAMES
-    c = _counts(scored, ["model"])
+    c = confusion_counts(scored, ["model"])
     tp, tn, fp, fn, n = (F.col(k) for k in ("tp", "tn", "fp", "fn", "n"))
 
     def ratio(a, b):

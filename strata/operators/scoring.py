@@ -10,11 +10,17 @@ The catalog (one row per saved model) is broadcast into the join.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import sql
 from strata.operators.models import predict
+from strata.operators.trees import Forest, stored_nodes
+from strata.session import ship_package
 from strata.sources.catalog import catalog_side
 
 ALLOWED_MODELS = ("logistic_regression", "random_forest", "xgboost")
@@ -296,6 +302,52 @@ def linear_importance(catalog: DataFrame) -> DataFrame:
     )
 
 
+def forest_scores(rows: DataFrame, forest: Forest) -> DataFrame:
+    """``id`` and the class-1 probability by a forest (``score``) of rows with an array of manifest ``values``."""
+    ship_package(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast(forest)
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"id": pdf["id"], "score": shared.value.probability(np.stack(pdf["values"]))})
+
+    return rows.select("id", "values").mapInPandas(run, "id bigint, score double")
+
+
+def saved_forests(catalog: DataFrame, trees: DataFrame) -> dict[str, Forest]:
+    """The catalog's models without coefficients, from a table with one row per tree; one without trees is an error."""
+    return {
+        r["model"]: Forest.of(stored_nodes(trees, r["model"], r["features"]).toPandas())
+        for r in catalog.where("coefficients IS NULL").select("model", "features").collect()
+    }
+
+
+def outcomes_by_any_model(judged: DataFrame, forests: dict[str, Forest]) -> DataFrame:
+    """The outcome of each judged request, retries included, with the class-1 probability ``p`` by its own model."""
+    ship_package(judged.sparkSession)
+    shared = judged.sparkSession.sparkContext.broadcast(forests)
+    narrow = judged.selectExpr(
+        "request_id", "sent_at", "model", "int(status) AS status", "reason", "missing",
+        f"CASE WHEN status = 200 AND coefficients IS NOT NULL THEN 1D / (1D + exp(-({_margin_from_map()}))) END AS p",
+        "CASE WHEN status = 200 AND coefficients IS NULL "
+        "THEN transform(manifest, f -> try_cast(features[f] AS DOUBLE)) END AS vals",
+    )
+
+    def run(batches):
+        for batch in batches:
+            p = batch["p"].to_numpy(zero_copy_only=False).copy()
+            named, has_values = batch["model"], batch["vals"].is_valid()
+            for name, forest in shared.value.items():
+                own = pc.fill_null(pc.and_(has_values, pc.equal(named, name)), False).to_numpy(zero_copy_only=False)
+                if own.any():
+                    p[own] = forest.probability(np.array(batch["vals"].filter(pa.array(own)).to_pylist(), np.float64))
+            place = batch.schema.get_field_index("p")
+            yield batch.set_column(place, "p", pa.array(p, pa.float64(), from_pandas=True)).drop_columns(["vals"])
+
+    return narrow.mapInArrow(run, narrow.drop("vals").schema)
+
+
 def score_requests_with_model(
     validated: DataFrame,
     name: str,

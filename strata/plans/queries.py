@@ -23,14 +23,17 @@ from strata.operators.correlation import symmetric_matrix
 from strata.operators.entities import (
     entity_mean_long,
     entity_means,
+    conflicting_ids,
+    count_problems,
     recording_problems,
     split_clean,
     usable_recordings,
 )
-from strata.operators.entities import validate_recordings as _validate_recordings
 from strata.operators.selection import chi2_scores as _chi2
 from strata.operators.selection import minmax_scale as _minmax
 from strata.operators.selection import prune_correlated as _prune
+from strata.operators.trees import Forest, saved_nodes
+from strata.plans import evaluation
 from strata.plans.preprocess import clean_subjects, select_features, selected_long, split_of
 from strata.plans import training as _training
 from strata.plans.preprocess import preprocess as _preprocess
@@ -82,13 +85,13 @@ def validate_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Reasons: null_id, missing_value (a NULL or NaN feature) and label_conflict.
     The quarantine table holds every flagged row with its reason; the rows with
-    no problem are passed on unchanged (``usable_recordings``).
+    no problem are passed on unchanged, as the view ``usable_recordings``.
     """
     rec, lay = _recordings(spark, tables_dir)
-    out = fresh_dir(spark, "recordings-check")
-    recording_problems(rec, lay).write.parquet(f"{out}/quarantine")
-    usable_recordings(rec, lay).write.parquet(f"{out}/usable")
-    return _validate_recordings(spark.read.parquet(f"{out}/quarantine"), lay)
+    conflicts = materialize(conflicting_ids(rec, lay), "label-conflicts")
+    flagged = materialize(recording_problems(rec, lay, conflicts), "quarantine")
+    usable_recordings(rec, lay, conflicts).createOrReplaceTempView("usable_recordings")
+    return count_problems(flagged, lay)
 
 
 # Profiling -------------------------------------------------------------------------------
@@ -590,8 +593,8 @@ def tree_shapley(spark: SparkSession, tables_dir: str) -> DataFrame:
     data, fitted = _fit(spark, tables_dir, "random_forest")
     clf = _models.classifier(fitted["random_forest"])
     clf.write().overwrite().save(f"{out}/forest")
-    trees = _shapley.leaf_paths(_shapley.forest_nodes(spark, f"{out}/forest"))
-    return _shapley.tree_shapley(_validation_values(data), trees, data.pre.manifest, "random_forest")
+    forest = Forest.of(saved_nodes(spark, f"{out}/forest").toPandas())
+    return _shapley.tree_shapley(_validation_values(data), forest, data.pre.manifest, "random_forest")
 
 
 def sampled_shapley(spark: SparkSession, tables_dir: str, n_rows: int = 50, n_samples: int = 100) -> DataFrame:
@@ -640,6 +643,22 @@ def shapley_summary(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFr
     return _shapley.shapley_summary(linear_shapley_exact(spark, tables_dir), k)
 
 
+def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the training process generalises: selection and logistic fit repeated over five folds of subjects."""
+    clean, _, lay = _clean(spark, tables_dir)
+    return evaluation.cross_validate(clean, lay)
+
+
+def evaluate_saved_model(spark: SparkSession, tables_dir: str, name: str = "random_forest") -> DataFrame:
+    """Metrics, confusion counts, importances and attributions of one saved model on the held-out subjects."""
+    clean, _, lay = _clean(spark, tables_dir)
+    held_out = clean.join(split_of(clean, lay).where("split = 'validation'").select(lay.id_col), lay.id_col, "left_semi")
+    return evaluation.evaluate_saved_model(
+        materialize(held_out, "held-out"), lay, _catalog(spark, tables_dir), read_table(spark, tables_dir, "model_trees"),
+        name, fresh_dir(spark, "evaluation"),
+    )
+
+
 def auc_difference_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the validation ROC-AUC of each two models differs by more than chance."""
     return monitoring.auc_difference_test(_scores(spark, tables_dir))

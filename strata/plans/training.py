@@ -27,11 +27,12 @@ from strata.functions import sql
 from strata.operators import metrics, models, profile, sampling, shapley
 from strata.operators.entities import entity_means, split_clean
 from strata.operators.scoring import score_linear_requests, score_requests_with_model, validate_requests
+from strata.operators.trees import Forest, saved_nodes
 from strata.plans.preprocess import Preprocessed, preprocess, split_of
 from strata.session import materialize
 from strata.sources.catalog import CATALOG_SCHEMA, read_catalog, require_manifest_columns
 from strata.sources.manifest import read_manifest, write_manifest
-from strata.sources.recordings import layout_of, read_recordings
+from strata.sources.recordings import Layout, layout_of, read_recordings
 
 
 @dataclass
@@ -44,6 +45,16 @@ class TrainingData:
     n_validation_rows: int
 
 
+def fitting_rows(
+    clean: DataFrame, keys: DataFrame, layout: Layout, manifest: list[str], oversample: bool = True
+) -> DataFrame:
+    """The rows that models are fitted on: the subjects in ``keys``, by default balanced by redrawing the rarer class."""
+    rows = sampling.oversample(keys, layout) if oversample else keys
+    features = clean.select(sql.quote(layout.id_col), *[sql.quote(f) for f in manifest])
+    joined = rows.select(layout.id_col, layout.label_col).join(features, layout.id_col)
+    return models.training_frame(joined, manifest, layout.label_col)
+
+
 def training_data(
     spark: SparkSession,
     recordings_path: str,
@@ -64,10 +75,7 @@ def training_data(
     lay = pre.layout
     split = pre.split if pre.split is not None else materialize(split_of(pre.clean, lay, test_size=test_size))
     keys = split.where(F.col("split") == "train").select(lay.id_col, lay.label_col)
-    rows = sampling.oversample(keys, lay) if oversample else keys
-    features = pre.clean.select(sql.quote(lay.id_col), *[sql.quote(f) for f in pre.manifest])
-    joined = rows.select(lay.id_col, lay.label_col).join(features, lay.id_col)
-    train = models.training_frame(joined, pre.manifest, lay.label_col).persist(StorageLevel.MEMORY_AND_DISK)
+    train = fitting_rows(pre.clean, keys, lay, pre.manifest, oversample).persist(StorageLevel.MEMORY_AND_DISK)
     validation = pre.clean.join(
         split.where(F.col("split") == "validation").select(lay.id_col), lay.id_col, "left_semi"
     ).select(sql.quote(lay.id_col), *[sql.quote(f) for f in pre.manifest], sql.quote(lay.label_col))
@@ -207,8 +215,8 @@ def evaluation_run(
             clf = models.classifier(model)
             forest_dir = f"{out}/forests/{name}"
             clf.write().overwrite().save(forest_dir)
-            trees = shapley.leaf_paths(shapley.forest_nodes(spark, forest_dir))
-            attributions.append(shapley.tree_shapley(rows, trees, manifest, name))
+            forest = Forest.of(saved_nodes(spark, forest_dir).toPandas())
+            attributions.append(shapley.tree_shapley(rows, forest, manifest, name))
         elif len(background) > 0 and len(manifest) >= 2:
             attributions.append(
                 shapley.kernel_shapley(model, name, sample_rows, background, manifest, n_samples)

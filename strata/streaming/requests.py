@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.scoring import judge_requests, score_linear_requests
+from strata.operators.scoring import (
+    judge_requests,
+    outcomes_by_any_model,
+    probability_columns,
+    saved_forests,
+    score_linear_requests,
+)
 from strata.sources.catalog import read_catalog
 
 REQUEST_SCHEMA = "request_id bigint, sent_at timestamp, body string"
@@ -84,3 +90,30 @@ def run_until_caught_up(
         if query.exception() is not None:
             raise query.exception()
     return spark.read.parquet(f"{out_dir.rstrip('/')}/responses")
+
+
+def answer_until_caught_up(
+    spark: SparkSession, source_dir: str, catalog_path: str, trees: DataFrame, out_dir: str, fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Answer every request in the files present now, by any saved model, and return all responses and rejections so far.
+
+    A first stream judges, scores and keeps one outcome per request id; this is the only place where ids are remembered.
+    Two more streams read the outcomes and append each to ``<out_dir>/responses`` or ``<out_dir>/rejected``. Each has a
+    checkpoint, so after a stop at any point the next call goes on where they were. ``trees`` has one row per tree for
+    the models without coefficients; every model is loaded once.
+    """
+    base = out_dir.rstrip("/")
+    catalog = read_catalog(spark, catalog_path)
+
+    def append(rows: DataFrame, sink: str) -> DataFrame:
+        writer = rows.writeStream.format("parquet").outputMode("append").trigger(availableNow=True)
+        writer.option("checkpointLocation", f"{base}/checkpoints/{sink}").start(f"{base}/{sink}").awaitTermination()
+        return spark.read.schema(rows.schema).parquet(f"{base}/{sink}")
+
+    judged = judge_requests(request_stream(spark, source_dir, fmt, max_files_per_trigger), catalog)
+    outcomes = outcomes_by_any_model(judged, saved_forests(catalog, trees)).dropDuplicates(["request_id"])
+    append(outcomes, "outcomes")
+    decided = spark.readStream.schema(outcomes.schema).parquet(f"{base}/outcomes")
+    answered = decided.where("status = 200").selectExpr("request_id", "model", "status", *probability_columns("p"))
+    return append(answered, "responses"), append(decided.where("status != 200").select(*REJECTED_COLUMNS), "rejected")

@@ -5,7 +5,14 @@ import os
 
 import pytest
 
-from strata.operators.entities import entity_means, split_clean, validate_recordings
+from strata.operators.entities import (
+    conflicting_ids,
+    count_problems,
+    entity_means,
+    recording_problems,
+    split_clean,
+    usable_recordings,
+)
 from strata.sources.recordings import Layout, layout_of, read_recordings, recordings_as_map
 
 
@@ -34,7 +41,8 @@ def test_conflicting_labels_average_and_are_quarantined(spark):
 def test_validate_recordings_reasons(spark):
     df = recordings(spark, [(None, 1.0, 1, 0), (1, math.nan, 1, 0), (1, 1.0, 1, 1), (2, 1.0, 1, 1)])
     lay = Layout("id", "class", ("a", "b"))
-    got = {(r["id"], r["reason"]): r["n_rows"] for r in validate_recordings(df, lay).collect()}
+    problems = count_problems(recording_problems(df, lay, conflicting_ids(df, lay)), lay)
+    got = {(r["id"], r["reason"]): r["n_rows"] for r in problems.collect()}
     assert got == {(None, "null_id"): 1, (1, "missing_value"): 1, (1, "label_conflict"): 2}
 
 
@@ -52,11 +60,9 @@ def test_csv_round_trip_keeps_order_and_values(spark, data_dir, tmp_path):
 
 
 def test_usable_rows_pass_unchanged(spark):
-    from strata.operators.entities import usable_recordings
-
     df = recordings(spark, [(None, 1.0, 1, 0), (1, math.nan, 1, 0), (2, 1.0, 1, 1), (2, 2.0, 1, 1), (3, 1.0, 1, 0), (3, 1.0, 1, 1)])
     lay = Layout("id", "class", ("a", "b"))
-    assert sorted(usable_recordings(df, lay).collect()) == sorted([r for r in df.collect() if r["id"] == 2])
+    assert sorted(usable_recordings(df, lay, conflicting_ids(df, lay)).collect()) == sorted([r for r in df.collect() if r["id"] == 2])
 
 
 def test_absent_manifest_is_an_error(spark, tmp_path):
