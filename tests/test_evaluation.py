@@ -56,3 +56,10 @@ def test_folds_deal_out_each_class_in_digest_order(spark, data_dir):
         ids = [r["id"] for r in clean.where(F.col("class") == label).select("id").collect()]
         ids.sort(key=lambda i: hashlib.md5(f"10:{i}".encode()).hexdigest())
         assert [got[i] for i in ids] == [n % 5 for n in range(len(ids))]
+
+
+def test_saved_logistic_model_is_evaluated_from_its_coefficients(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    got = queries.evaluate_saved_model(spark, tables, "logistic_regression").first()
+    want = queries.linear_model_metrics(spark, tables).where("model = 'logistic_regression'").first()
+    assert [got[c] for c in ("n", "accuracy", "f1", "roc_auc")] == [want[c] for c in ("n", "accuracy", "f1", "roc_auc")]
