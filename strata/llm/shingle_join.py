@@ -16,6 +16,10 @@ from strata.session import materialize, ship_package
 #: Cells in which all shingles are counted, by the first bits of their hash, to tell common from rare ones.
 CELL_BITS = 19
 PARTS = 32
+#: Parts of the hash range, as bits, in which the suffix filter compares two sets.
+SPREAD_BITS = 8
+#: About how many pairs of one document a task verifies.
+HUB_PAIRS = 1000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,21 +84,26 @@ def add_cells(described: DataFrame) -> np.ndarray:
 
 
 def rare_prefixes(docs: DataFrame, cells: np.ndarray, width: int, percent: int) -> DataFrame:
-    """The rarest shingles of each document, as many as a similar one must share one of, rarest first."""
+    """The rarest shingles of each document, as many as a similar one must share one of, rarest first.
+
+    ``spread`` counts all its shingles by equal parts of the hash range.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(cells, 2**32 - 1).astype(np.uint32))
 
     def run(batches):
         values, common = WordValues(hash_words), shared.value
         for block, texts in text_blocks(batches):
-            sizes, prefixes = [], []
+            sizes, spreads, prefixes = [], [], []
             for own in shingle_sets(texts, values, width):
                 sizes.append(len(own))
+                spreads.append(np.bincount(own >> np.uint64(64 - SPREAD_BITS), minlength=1 << SPREAD_BITS))
                 order = np.argsort(common[own >> np.uint64(64 - CELL_BITS)], kind="stable")
                 prefixes.append(own[order[:len(own) - -(-percent * len(own) // 100) + 1]].astype(np.int64))
-            yield pa.RecordBatch.from_arrays([block.column(0), pa.array(sizes, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))],
-                                             names=["doc_id", "size", "prefix"])
+            yield pa.RecordBatch.from_arrays(
+                [block.column(0), pa.array(sizes, pa.int32()), pa.array(spreads, pa.list_(pa.int32())), pa.array(prefixes, pa.list_(pa.int64()))],
+                names=["doc_id", "size", "spread", "prefix"])
 
-    return map_texts(docs, run, "size int, prefix array<long>")
+    return map_texts(docs, run, "size int, spread array<int>, prefix array<long>")
 
 
 def can_be_similar(size_a: Column, place_a: Column, size_b: Column, place_b: Column, percent: int) -> Column:
@@ -108,31 +117,47 @@ def can_be_similar(size_a: Column, place_a: Column, size_b: Column, place_b: Col
         F.least(size_a - place_a, size_b - place_b) >= least)
 
 
-def verify_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Of the pairs ``a``, ``b``, those whose whole shingle sets are similar."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def may_overlap(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Suffix filter: drop pairs ``a``, ``b`` whose sets have too few shingles in the same parts of the hash range."""
+    side = lambda name: prefixes.select(F.col("doc_id").alias(name), F.col("size").alias(f"size_{name}"),
+                                        F.col("spread").alias(f"spread_{name}"))
+    most = F.aggregate(F.zip_with("spread_a", "spread_b", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
+    seconds = join_narrow(side("b"), materialize(pairs.select("b").distinct(), "ids"), "b", "left_semi")
+    return join_narrow(side("a"), pairs, "a", "inner").join(seconds, "b").withColumn(
+        "sizes", F.col("size_a") + F.col("size_b")).where(most * (100 + percent) >= F.col("sizes") * percent).select("a", "b", "sizes")
+
+
+def around_hubs(pairs: DataFrame) -> DataFrame:
+    """Each pair as ``doc_id`` and ``hub``, the one in more pairs, dealt to as many slots of the hub as its pairs need."""
+    degrees = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count(), "degrees")
+    side = lambda name: degrees.select(F.col("node").alias(name), F.col("count").alias(f"count_{name}"))
+    first = F.col("count_a") >= F.col("count_b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select(
+        F.when(first, F.col("b")).otherwise(F.col("a")).alias("doc_id"), F.when(first, F.col("a")).otherwise(F.col("b")).alias("hub"),
+        "sizes", F.greatest("count_a", "count_b").alias("pairs")).withColumn(
+        "slot", F.pmod(F.xxhash64("doc_id"), F.floor(F.col("pairs") / HUB_PAIRS) + 1)).drop("pairs")
+
+
+def verify_pairs(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Of the pairs ``a``, ``b``, those whose whole shingle sets are similar.
+
+    The set of the document in more pairs waits, and those of its partners are sent to it.
+    """
+    near = materialize(around_hubs(materialize(may_overlap(pairs, prefixes, percent), "near")), "near")
+    ids = near.select("doc_id").union(near.select("hub")).distinct()
 
     def run(batches):
         values = WordValues(hash_words)
         for block, texts in text_blocks(batches):
             sets = [own.astype(np.int64) for own in shingle_sets(texts, values, width)]
-            # how many shingles lie in each sixteenth of the hash range: no more can be shared there
-            spread = [np.bincount(own.view(np.uint64) >> np.uint64(60), minlength=16) for own in sets]
-            yield pa.RecordBatch.from_arrays(
-                [block.column(0), pa.array(spread, pa.list_(pa.int32())), pa.array(sets, pa.list_(pa.int64()))],
-                names=["doc_id", "spread", "shingles"])
-
-    sets = materialize(map_texts(join_narrow(docs, materialize(ids, "ids"), "doc_id", "left_semi"), run,
-                                 "spread array<int>, shingles array<long>"), "sets")
-    side = lambda name, *columns: sets.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-    size = lambda column: F.aggregate(column, F.lit(0), lambda total, n: total + n)
-    # suffix filter, on the narrow columns: what two sets can share at most, added up over the parts of the hash range
-    most = size(F.zip_with("spread_a", "spread_b", lambda m, n: F.least(m, n)))
-    similar = lambda shared: shared * (100 + percent) >= F.col("sizes") * percent
-    near = join_narrow(side("a", "spread"), pairs, "a", "inner").join(side("b", "spread"), "b").withColumn(
-        "sizes", size("spread_a") + size("spread_b")).where(similar(most)).select("a", "b", "sizes")
-    both = join_narrow(side("a", "shingles"), materialize(near, "near"), "a", "inner").join(side("b", "shingles"), "b")
-    return both.where(similar(F.size(F.array_intersect("shingles_a", "shingles_b")))).select("a", "b")
+            yield pa.RecordBatch.from_arrays([block.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+
+    sets = materialize(map_texts(join_narrow(docs, materialize(ids, "ids"), "doc_id", "left_semi"), run, "shingles array<long>"), "sets")
+    slots = materialize(near.select("hub", "slot").distinct(), "slots")
+    hubs = join_narrow(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles")), slots, "hub", "inner")
+    shared = F.size(F.array_intersect("shingles", "hub_shingles"))
+    return join_narrow(sets, near, "doc_id", "inner").join(hubs, ["hub", "slot"]).where(
+        shared * (100 + percent) >= F.col("sizes") * percent).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
 
 
 def join_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
@@ -168,7 +193,7 @@ def join_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFram
     first = materialize(shared.join(leads, "shingle").where(F.col("doc_id") != F.col("lead.doc_id")).where(
         can_be_similar(F.col("size"), F.col("place"), F.col("lead.size"), F.col("lead.place"), percent)
     ).select(*pair("doc_id", "lead.doc_id")).distinct(), "pairs")
-    links = materialize(verify_pairs(first, distinct, width, percent), "links")
+    links = materialize(verify_pairs(first, distinct, prefixes, width, percent), "links")
 
     groups = connected_components(links)
     grouped = join_narrow(shared, groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
@@ -179,7 +204,7 @@ def join_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFram
     rest = x.join(y, "shingle").where("x.doc_id < y.doc_id AND x.component != y.component").where(can_be_similar(
         F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"), percent)).select(
         F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    more = materialize(verify_pairs(materialize(rest, "pairs"), distinct, width, percent), "links")
+    more = materialize(verify_pairs(materialize(rest, "pairs"), distinct, prefixes, width, percent), "links")
 
     groups = connected_components(links.union(more))
     return same.join(groups, same["first"] == groups["node"], "left").select(
