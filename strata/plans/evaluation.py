@@ -91,7 +91,7 @@ def evaluate_saved_model(
         sample = materialize(sampling.explain_sample(held_out, layout), "explained").selectExpr(
             f"{sql.quote(layout.id_col)} AS id", f"{sql.array_of(sql.as_double(f) for f in manifest)} AS values")
         background = [r["values"] for r in sample.collect()]
-        attributions = shapley.linear_shapley(sample, background, linear[0])
+        attributions = shapley.exact_linear_shapley(sample, background, linear[0])
     else:
         forest = Forest.of(stored_nodes(trees, name, manifest).toPandas())
         importances = forest.importances(len(manifest)).tolist()
