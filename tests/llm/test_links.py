@@ -9,6 +9,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from strata.llm import shingle_join
 from strata.llm.components import connected_components
 from strata.llm.near_vectors import link_vectors
 from strata.llm.shingle_join import join_similar
@@ -38,7 +39,8 @@ def test_components(spark):
     assert {row.node: row.component for row in found} == {n: c for n, c in want.items() if any(n in l and l[0] != l[1] for l in links)}
 
 
-def test_similar_documents_equal_brute_force(spark):
+def test_similar_documents_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "HUB_PAIRS", 3)
     draw, texts = random.Random(2), {}
     for i in range(0, 200, 10):
         words = make_text(i, words=draw.choice([3, 30, 90])).split()
