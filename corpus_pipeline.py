@@ -33,8 +33,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    return without(docs, shingle_join.join_similar(docs).where("doc_id != component_id"))
+    """Of each group of documents that share 80 % of their five-word shingles, keep the one with the smallest id."""
+    return without(docs, shingle_join.join_similar(docs, width=5, percent=80).where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
