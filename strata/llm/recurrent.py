@@ -284,8 +284,8 @@ def arrange(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
     return grid, active, (step, lane)
 
 
-def train_network(docs: DataFrame, lexicon: Lexicon, share: float = 0.3, warm_docs: int = 3000) -> Network:
-    """Train on the part ``share`` of the documents, drawn by a hash of the id, wherever they lie.
+def train_network(docs: DataFrame, lexicon: Lexicon, share: float = 1.0, warm_docs: int = 3000) -> Network:
+    """Train on all documents, or on the part ``share`` of them, drawn by a hash of the id, wherever they lie.
 
     One task first trains on about ``warm_docs`` documents. From there every task trains on its own documents, and the
     weights are averaged by the symbols seen. What the averaging moves grows with the number of tasks, not of documents.
@@ -329,7 +329,7 @@ def train_network(docs: DataFrame, lexicon: Lexicon, share: float = 0.3, warm_do
     return network
 
 
-def score_documents(docs: DataFrame, training: DataFrame, share: float = 0.3) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame, share: float = 1.0) -> DataFrame:
     """Score every whole text of ``docs`` under a model learned from ``training`` (both ``doc_id`` and ``text``).
 
     A text is its words and an end. Returns ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,

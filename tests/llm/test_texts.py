@@ -122,3 +122,9 @@ def test_recurrent_scores(spark, bilingual):
         assert row.base_score == pytest.approx(base) and row.score < 0
     assert sum(row.score for row in rows) > sum(row.base_score for row in rows)
     assert zlib.crc32(b"5") == spark.sql("SELECT crc32('5')").first()[0]
+
+
+def test_the_network_learns_from_all_documents(spark, bilingual):
+    docs = bilingual.select("doc_id", "text").where("doc_id IS NOT NULL")
+    scores = lambda **options: {row.doc_id: row.score for row in score_documents(docs, docs, **options).collect()}
+    assert scores() == pytest.approx(scores(share=1.0), rel=1e-5)
