@@ -284,6 +284,11 @@ def arrange(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
     return grid, active, (step, lane)
 
 
+def draw_first(docs: DataFrame, share: float) -> DataFrame:
+    """The part ``share`` of the documents for one task, in a fixed order. All tasks look for them, and only they are sent."""
+    return docs.where(hash_share("doc_id", 5) < share).repartition(1).sortWithinPartitions("doc_id")
+
+
 def train_network(docs: DataFrame, lexicon: Lexicon, share: float = 1.0, warm_docs: int = 3000) -> Network:
     """Train on all documents, or on the part ``share`` of them, drawn by a hash of the id, wherever they lie.
 
@@ -323,9 +328,8 @@ def train_network(docs: DataFrame, lexicon: Lexicon, share: float = 1.0, warm_do
         if parts:
             network.load(np.frombuffer(b"".join(row[1] for row in sorted(map(tuple, parts))), float))
 
-    chance = hash_share("doc_id", 5)
-    train(docs.where(chance < warm_docs / max(1, lexicon.texts)).coalesce(1), 0.1)
-    train(docs.where((chance >= 1 - share)), 0.03)
+    train(draw_first(docs, warm_docs / max(1, lexicon.texts)), 0.1)
+    train(docs.where(hash_share("doc_id", 5) >= 1 - share), 0.03)
     return network
 
 

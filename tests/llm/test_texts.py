@@ -6,14 +6,16 @@ import os
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from strata.llm.benchmark_overlap import find_overlaps
 from strata.llm.language import identify_language, learn_trees
 from strata.llm.mixing import mix_domains
 from strata.llm.quality import learn_quality, score_quality
-from strata.llm.recurrent import score_documents
+from strata.llm.recurrent import draw_first, score_documents
 from strata.llm.token_counts import count_pieces, count_tokens
 from tests.llm.made_texts import make_text
 
@@ -128,3 +130,14 @@ def test_the_network_learns_from_all_documents(spark, bilingual):
     docs = bilingual.select("doc_id", "text").where("doc_id IS NOT NULL")
     scores = lambda **options: {row.doc_id: row.score for row in score_documents(docs, docs, **options).collect()}
     assert scores() == pytest.approx(scores(share=1.0), rel=1e-5)
+
+
+def test_all_tasks_look_for_the_first_documents(spark):
+    def name_task(batches):
+        for batch in batches:
+            task = str(TaskContext.get().partitionId())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([task] * batch.num_rows)], names=["doc_id", "text"])
+
+    docs = spark.range(0, 400, numPartitions=4).mapInArrow(name_task, "doc_id long, text string")
+    first = draw_first(docs, 0.5)
+    assert {row.text for row in first.collect()} == {"0", "1", "2", "3"} and first.rdd.getNumPartitions() == 1
