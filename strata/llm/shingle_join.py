@@ -20,6 +20,8 @@ PARTS = 32
 SPREAD_BITS = 8
 #: About how many pairs of one document a task verifies.
 HUB_PAIRS = 1000
+#: About how many members of one shingle's list a task compares with those who look for partners.
+LIST_ROWS = 1000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -160,6 +162,28 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame, width:
         shared * (100 + percent) >= F.col("sizes") * percent).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
 
 
+def deal_lists(apart: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Those who look for partners in each shingle's list, and all its members, to be joined by ``shingle`` and ``slot``.
+
+    Members of a list's largest component (``main``) do not look: the others find them. So a large group is not compared
+    with itself. The members of a long list are dealt to slots, and those who look go to each.
+    """
+    members = apart.groupBy("shingle", "component").count()
+    lists = materialize(members.groupBy("shingle").agg(
+        F.max(F.struct("count", "component"))["component"].alias("main"),
+        (F.floor(F.sum("count") / LIST_ROWS) + 1).alias("slots")), "lists")
+    dealt = apart.join(lists, "shingle")
+    return (dealt.where("component != main").withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1))),
+            dealt.withColumn("slot", F.pmod(F.xxhash64("doc_id"), "slots")))
+
+
+def pair_groups(apart: DataFrame) -> DataFrame:
+    """Pairs ``x``, ``y`` of documents of different components in the same list, each once for each list."""
+    looking, members = deal_lists(apart)
+    return looking.alias("x").join(members.alias("y"), ["shingle", "slot"]).where(
+        "x.component != y.component AND (y.component = y.main OR x.doc_id < y.doc_id)")
+
+
 def join_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -200,10 +224,9 @@ def join_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFram
         "component", F.coalesce("component", "doc_id"))
     open_lists = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     apart = materialize(grouped.join(materialize(open_lists.select("shingle"), "open"), "shingle"), "apart")
-    x, y = apart.alias("x"), apart.alias("y")
-    rest = x.join(y, "shingle").where("x.doc_id < y.doc_id AND x.component != y.component").where(can_be_similar(
+    rest = pair_groups(apart).where(can_be_similar(
         F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"), percent)).select(
-        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
+        *pair("x.doc_id", "y.doc_id")).distinct().join(first, ["a", "b"], "left_anti")
     more = materialize(verify_pairs(materialize(rest, "pairs"), distinct, prefixes, width, percent), "links")
 
     groups = connected_components(links.union(more))

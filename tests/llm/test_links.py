@@ -41,6 +41,7 @@ def test_components(spark):
 
 def test_similar_documents_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "HUB_PAIRS", 3)
+    monkeypatch.setattr(shingle_join, "LIST_ROWS", 3)
     draw, texts = random.Random(2), {}
     for i in range(0, 200, 10):
         words = make_text(i, words=draw.choice([3, 30, 90])).split()
@@ -65,6 +66,18 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch):
     assert {(row.doc_id, row.component_id) for row in twice} == {(303, 303), (None, None)}
 
 
+def test_a_large_group_is_not_compared_with_itself(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "LIST_ROWS", 100)
+    component = {i: 0 if i < 900 else i // 2 for i in range(906)}
+    lists = spark.createDataFrame([(7, *item) for item in component.items()], "shingle long, doc_id long, component long")
+    looking, members = shingle_join.deal_lists(lists)
+    assert looking.join(members, ["shingle", "slot"]).count() == 6 * 906
+    assert members.groupBy("slot").count().count() == 10
+    pairs = shingle_join.pair_groups(lists).selectExpr("least(x.doc_id, y.doc_id)", "greatest(x.doc_id, y.doc_id)").collect()
+    want = [(a, b) for a in component for b in range(max(a + 1, 900), 906) if component[a] != component[b]]
+    assert sorted(map(tuple, pairs)) == want
+
+
 def test_linked_vectors_against_brute_force(spark):
     """No link is wrong, and of all links the index may miss one in a hundred."""
     rng, rows = np.random.default_rng(3), []
