@@ -10,7 +10,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from strata.llm import benchmark_overlap, language, mixing, near_vectors, quality, recurrent, shingle_join, token_counts, warc
+from strata.llm import (benchmark_overlap, language, mixing, near_vectors, packing, quality, recurrent, shingle_join, term_search,
+                        token_counts, warc)
+from strata.llm.collocations import find_collocations
 from strata.session import fresh_dir
 
 #: Target shares of the mixture by language.
@@ -80,3 +82,20 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document under the vocabulary ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"),
                                      os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def search_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return term_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of up to 4096 tokens, with a checksum of its tokens."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return find_collocations(read_table(spark, folder, "documents"))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from strata.session import ship_package
 
@@ -107,3 +107,15 @@ def join_narrow(table: DataFrame, narrow: DataFrame, column: str, how: str) -> D
     """
     small = narrow.count() <= 1_000_000
     return table.join(F.broadcast(narrow) if small else narrow, column, how)
+
+
+def first_rows(rows: DataFrame, by: list[str], order: list, count: int) -> DataFrame:
+    """The first ``count`` rows of each group in a given order, with their ``rank`` from 1.
+
+    The first of 64 parts of a group are found before those of the group, so that no task sorts a large group by itself.
+    """
+    part = F.pmod(F.xxhash64(*[F.col(f"`{name}`") for name in rows.columns]), F.lit(64)).alias("_part")
+    window = Window.partitionBy(*by, "_part").orderBy(*order)
+    first = rows.select("*", part).withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= count)
+    whole = Window.partitionBy(*by).orderBy(*order)
+    return first.drop("_part", "rank").withColumn("rank", F.row_number().over(whole)).where(F.col("rank") <= count)
