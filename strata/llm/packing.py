@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from strata.llm.words import REMEMBERED_WORDS, WordNumbers, map_texts, text_blocks
+from strata.llm.token_counts import byte_letters
+from strata.llm.words import WordNumbers, map_texts, text_blocks
 
 #: Partly filled windows that a task holds at once.
-OPEN_WINDOWS = 256
+OPEN_WINDOWS = 1024
+#: Distinct words that a Python process remembers before it starts afresh. Results do not depend on it.
+ENCODED_WORDS = 1_000_000
+#: Marks that always make a token of their own behind a letter, if white space follows.
+MARKS = tuple(".,;:!?")
 #: Part of a document in a window: document id, tokens of the document, tokens before the part, token ids.
 Piece = tuple[object, int, int, np.ndarray]
 #: Sequence number, tokens before the piece in the sequence, piece.
 Placed = tuple[int, int, Piece]
 
 
+def has_word_ends(spec: dict) -> bool:
+    """Whether a vocabulary file lower-cases texts and splits them at white space, letters and marks before it merges."""
+    steps = [(spec.get(part) or {}).get(name, []) for part, name in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+    return (bool(spec["model"].get("end_of_word_suffix")) and [[step["type"] for step in own] for own in steps]
+            == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]])
+
+
 class TokenIds:
     """Token ids of texts, as the ``tokenizers`` library gives them.
 
-    Where white space only separates tokens, each distinct word is encoded once and remembered.
+    Under a lower-casing vocabulary with word ends, white space only separates tokens, so each distinct word is encoded
+    once and remembered. Words of letters alone, with a mark behind them or not, go straight to the library's byte-pair
+    model; its other steps would leave them as they are and take most of the time.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -32,34 +51,67 @@ class TokenIds:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        first, second, both = self.encode([b"a", b"b.", b"\n a \t\r\n b. "])
-        self.by_word = first + second == both
+        self.by_word = has_word_ends(json.loads(vocabulary))
+        if self.by_word:
+            self.model, self.letters = Tokenizer(self.tokenizer.model), byte_letters()
+            names = self.tokenizer.get_vocab()
+            self.last = np.zeros(max(names.values()) + 1, bool)
+            self.last[[number for name, number in names.items() if name.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
         self.forget()
 
-    def encode(self, texts: list[bytes]) -> list[list[int]]:
-        decoded = [text.decode("utf-8", "replace") for text in texts]
-        return [found.ids for found in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-
     def forget(self) -> None:
-        self.numbers, self.ids, self.ends = WordNumbers(), np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.numbers, self.ids = WordNumbers(), np.empty(0, np.uint32)
+        self.start, self.size = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def parts(self, word: str) -> list[str]:
+        """The parts that the model gets for a plain word; none if it needs the library's other steps."""
+        stem, mark = (word[:-1], [word[-1]]) if word[-1:] in MARKS else (word, [])
+        lower = stem.replace("Σ", "σ").lower()
+        if not lower.isalpha() or not is_normalized("NFC", stem):
+            return []
+        return [lower if lower.isascii() else "".join([self.letters[byte] for byte in lower.encode()]), *mark]
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        parts = list(map(self.parts, words))
+        counts = np.fromiter(map(len, parts), np.int64, len(parts))
+        plain = self.model.encode(list(chain.from_iterable(parts)), is_pretokenized=True, add_special_tokens=False).ids
+        plain = np.array(plain, np.uint32)
+        ends = np.r_[0, np.flatnonzero(self.last[plain]) + 1][np.cumsum(counts)]
+        others = self.encode([word for word, own in zip(words, parts) if not own])
+        size = np.diff(ends, prepend=0)
+        size[counts == 0] = list(map(len, others))
+        start = ends - size
+        start[counts == 0] = len(plain) + np.cumsum(size[counts == 0]) - size[counts == 0]
+        self.start, self.size = np.r_[self.start, start + len(self.ids)], np.r_[self.size, size]
+        self.ids = np.r_[self.ids, plain, np.fromiter(chain.from_iterable(others), np.uint32)]
 
     def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
         if not self.by_word:
-            return [np.array(ids, np.uint32) for ids in self.encode(texts)]
-        if len(self.numbers) > REMEMBERED_WORDS:
+            return [np.array(ids, np.uint32) for ids in self.encode([text.decode("utf-8", "replace") for text in texts])]
+        if len(self.numbers) > ENCODED_WORDS:
             self.forget()
-        words = [text.split() for text in texts]
-        numbers = [np.fromiter(map(self.numbers.__getitem__, own), np.int64, len(own)) for own in words]
-        new = self.encode(self.numbers.fresh)
-        self.numbers.fresh = []
-        self.ids = np.concatenate([self.ids, *[np.array(ids, np.uint32) for ids in new]])
-        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in new], dtype=np.int64)]
-        found = []
-        for own in numbers:
-            start = self.ends[own]
-            size = self.ends[own + 1] - start
-            found.append(self.ids[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())])
-        return found
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.view(pa.large_binary()).to_pylist()
+        numbers = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))
+        if self.numbers.fresh:
+            self.learn([word.decode("utf-8", "replace") for word in self.numbers.fresh])
+            self.numbers.fresh = []
+        number = numbers[coded.indices.to_numpy()]
+        size = self.size[number]
+        ends = np.r_[0, np.cumsum(size)]
+        ids = self.ids[np.repeat(self.start[number] - ends[:-1], size) + np.arange(ends[-1])]
+        return np.split(ids, ends[split.offsets.to_numpy()[1:-1]])
+
+
+@lru_cache(maxsize=1)
+def token_ids(vocabulary: str) -> TokenIds:
+    """The encoder of a Python process, which keeps its words from one task to the next."""
+    return TokenIds(vocabulary)
 
 
 class Windows:
@@ -156,7 +208,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, size: int = 4096, end:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        encode = TokenIds(vocabulary.value)
+        encode = token_ids(vocabulary.value)
         windows = Windows(size, TaskContext.get().partitionId() << 33)
 
         def batch(placed: list[Placed], kind: pa.DataType) -> pa.RecordBatch:
