@@ -24,7 +24,7 @@ OPEN_WINDOWS = 1024
 #: Distinct words that a Python process remembers before it starts afresh. Results do not depend on it.
 ENCODED_WORDS = 1_000_000
 #: Marks that always make a token of their own behind a letter, if white space follows.
-MARKS = tuple(".,;:!?")
+MARKS = frozenset(".,;:!?")
 #: Part of a document in a window: document id, tokens of the document, tokens before the part, token ids.
 Piece = tuple[object, int, int, np.ndarray]
 #: Sequence number, tokens before the piece in the sequence, piece.
@@ -66,22 +66,28 @@ class TokenIds:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def parts(self, word: str) -> list[str]:
-        """The parts that the model gets for a plain word; none if it needs the library's other steps."""
-        stem, mark = (word[:-1], [word[-1]]) if word[-1:] in MARKS else (word, [])
-        lower = stem.replace("Σ", "σ").lower()
-        if not lower.isalpha() or not is_normalized("NFC", stem):
-            return []
-        return [lower if lower.isascii() else "".join([self.letters[byte] for byte in lower.encode()]), *mark]
-
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words."""
-        parts = list(map(self.parts, words))
-        counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        plain = self.model.encode(list(chain.from_iterable(parts)), is_pretokenized=True, add_special_tokens=False).ids
-        plain = np.array(plain, np.uint32)
+        text = b"\n".join(words).decode("utf-8", "replace")
+        settled = is_normalized("NFC", text)
+        parts, others, counts = [], [], []
+        for word, lower in zip(text.split("\n"), text.replace("Σ", "σ").lower().split("\n")):
+            mark = lower[-1:]
+            if mark in MARKS:
+                lower = lower[:-1]
+            if not lower.isalpha() or not (settled or is_normalized("NFC", word)):
+                others.append(word)
+                counts.append(0)
+                continue
+            parts.append(lower if lower.isascii() else "".join([self.letters[byte] for byte in lower.encode()]))
+            if mark in MARKS:
+                parts.append(mark)
+                counts.append(2)
+            else:
+                counts.append(1)
+        plain = self.model.encode(parts, is_pretokenized=True, add_special_tokens=False).ids if parts else []
+        plain, others, counts = np.array(plain, np.uint32), self.encode(others), np.array(counts)
         ends = np.r_[0, np.flatnonzero(self.last[plain]) + 1][np.cumsum(counts)]
-        others = self.encode([word for word, own in zip(words, parts) if not own])
         size = np.diff(ends, prepend=0)
         size[counts == 0] = list(map(len, others))
         start = ends - size
@@ -96,10 +102,10 @@ class TokenIds:
             self.forget()
         split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
         coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.view(pa.large_binary()).to_pylist()
+        distinct = coded.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False)
         numbers = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))
         if self.numbers.fresh:
-            self.learn([word.decode("utf-8", "replace") for word in self.numbers.fresh])
+            self.learn(self.numbers.fresh)
             self.numbers.fresh = []
         number = numbers[coded.indices.to_numpy()]
         size = self.size[number]
