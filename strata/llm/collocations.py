@@ -16,9 +16,9 @@ from strata.llm.words import first_rows, text_blocks
 from strata.session import materialize, ship_package
 
 #: Bytes of text whose windows a task counts at once.
-COUNTED_BYTES = 24 << 20
-#: Bits of the map of frequent pairs, which goes to all tasks (32 MB). It saves work as long as it is not full.
-PAIR_BITS = 1 << 28
+COUNTED_BYTES = 16 << 20
+#: Bits of the map of frequent phrases, which goes to all tasks (32 MB). It saves work as long as it is not full.
+MAP_BITS = 1 << 28
 #: A-Z in lower case, a tab as a space, and each character that ends a phrase as a line feed.
 PLAIN = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in bytes(range(256)).lower())
 
@@ -36,23 +36,31 @@ class Words:
         real = pc.binary_length(words).to_numpy() > 0
         coded = words.filter(pa.array(real)).dictionary_encode()
         self.lang, self.words = lang, pa.concat_arrays([pa.array([""], pa.large_string()), coded.dictionary])
-        self.numbers = np.zeros(np.count_nonzero(real) + 2 * len(split), np.int64)
+        self.numbers = np.zeros(np.count_nonzero(real) + 2 * len(split), np.int32)
         self.numbers[np.arange(np.count_nonzero(real)) + 2 * phrase[real]] = coded.indices.to_numpy() + 1
-
-    def pairs(self) -> np.ndarray:
-        """A hash of each word with the next, equal in all tasks."""
-        own = np.array([xxhash.xxh3_64_intdigest(word) for word in self.words.cast(pa.large_binary()).to_pylist()], np.uint64)
-        mixed = own[self.numbers]
-        mixed = (mixed[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ mixed[1:]) + np.uint64(xxhash.xxh3_64_intdigest(self.lang))
-        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        return mixed ^ mixed >> np.uint64(32)
-
-    def count(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct columns of ``windows`` (3 x n numbers of words) and how often each occurs."""
+        distinct = self.words.view(pa.large_binary()).to_numpy(zero_copy_only=False)
+        self.own_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+
+    def hashes(self, width: int) -> np.ndarray:
+        """A hash of each word with those behind it, ``width`` in all. It is equal in all tasks."""
+        own = self.own_hashes[self.numbers]
+        mixed = np.full(len(own) - width + 1, xxhash.xxh3_64_intdigest(self.lang), np.uint64)
+        for i in range(width):
+            mixed = (mixed ^ own[i:i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(32)
+        return mixed.view(np.int64)
+
+    def frequent(self, known: np.ndarray, width: int) -> np.ndarray:
+        """Which of them are in a map of frequent ones."""
+        place = self.hashes(width) & 8 * len(known) - 1
+        return known[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0
+
+    def count(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct windows of three words (3 x n numbers) and how often each occurs."""
         size = len(self.words)
         if size ** 3 >= 1 << 63:
-            return np.unique(windows, axis=1, return_counts=True)
-        key, times = np.unique((windows[0] * size + windows[1]) * size + windows[2], return_counts=True)
+            return np.unique(np.stack([first, second, third]), axis=1, return_counts=True)
+        key, times = np.unique((first.astype(np.int64) * size + second) * size + third, return_counts=True)
         return np.stack([key // size // size, key // size % size, key % size]), times
 
 
@@ -77,21 +85,32 @@ def map_words(docs: DataFrame, report: Callable[[Words], Iterator[pa.RecordBatch
     return texts.mapInArrow(run, schema)
 
 
-def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A map with a bit set for each two neighbouring words that occur ``least`` times or more, and for a few others."""
+def frequent_phrases(docs: DataFrame, least: int, width: int, known: np.ndarray) -> np.ndarray:
+    """Add the phrases of ``width`` words that occur ``least`` times or more to a map with a bit for each hash.
 
-    def report(words: Words):
-        pair, times = np.unique(words.pairs()[words.numbers[1:] > 0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(times)], names=["pair", "n"])
+    A phrase counts only if both phrases that are one word shorter are known (for pairs, always). A few other phrases
+    fall on the same bits.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
-    # Each task has added up its own pairs, so nothing is gained by doing so again before the shuffle.
-    pairs = map_words(docs, report, "pair long, n long").repartition("pair")
-    place = F.pmod("pair", F.lit(PAIR_BITS)) + 1
-    bits = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).groupBy(
+    def report(words: Words):
+        if len(words.numbers) < width:
+            return
+        whole = words.numbers[width - 1:] > 0
+        if width > 2:
+            shorter = words.frequent(shared.value, width - 1)
+            whole &= shorter[:-1] & shorter[1:]
+        phrase, times = np.unique(words.hashes(width)[whole], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(phrase), pa.array(times)], names=["phrase", "n"])
+
+    # Each task has added up its own phrases, so nothing is gained by doing so again before the shuffle.
+    phrases = map_words(docs, report, "phrase long, n long").repartition("phrase")
+    place = F.pmod("phrase", F.lit(MAP_BITS)) + 1
+    bits = phrases.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).groupBy(
         F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    found = np.zeros((PAIR_BITS // 32768, 4096), np.uint8)
+    found = known.reshape(-1, 4096).copy()
     for part, own in bits.collect():
-        found[part - 1] = np.frombuffer(own, np.uint8)
+        found[part - 1] |= np.frombuffer(own, np.uint8)
     return found.ravel()
 
 
@@ -99,20 +118,20 @@ def count_phrases(docs: DataFrame, least: int = 10) -> DataFrame:
     """How often each phrase of up to three words occurs, by language, if ``least`` times or more.
 
     Only windows of three words are counted. ROLLUP adds up those that begin alike, which gives the shorter phrases. A
-    window ends before a pair of words that is too rare to be part of any phrase that counts: most of the many distinct
-    windows so fall together before they are shuffled.
+    window ends early where it would go on with a phrase that is too rare to count: most of the many distinct windows so
+    fall together before they are shuffled.
 
     Returns ``lang``, ``w1``, ``w2``, ``w3`` (NULL beyond the phrase; all are NULL for the sum of all words) and ``n``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))
+    known = frequent_phrases(docs, least, 2, np.zeros(MAP_BITS // 8, np.uint8))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_phrases(docs, least, 3, known))
 
     def report(words: Words):
-        place = (words.pairs().view(np.int64) & PAIR_BITS - 1)
-        frequent = (shared.value[place >> 3] >> (place & 7).astype(np.uint8) & 1) > 0
         first, second, third = words.numbers[:-2], words.numbers[1:-1], words.numbers[2:]
-        third = np.where(frequent[:-1] & frequent[1:] & (second > 0), third, 0)
-        windows = np.stack([first, np.where(frequent[:-1], second, 0), third])
-        windows, times = words.count(windows[:, first > 0])
+        pair = words.frequent(shared.value, 2)[:-1] & (second > 0)
+        leads = first > 0
+        windows, times = words.count(
+            first[leads], np.where(pair, second, 0)[leads], np.where(pair & words.frequent(shared.value, 3), third, 0)[leads])
         for start in range(0, len(times), 100_000):
             part = slice(start, start + 100_000)
             led = [words.words.take(pa.array(own[part])).cast(pa.string()) for own in windows]

@@ -157,7 +157,7 @@ def plain_collocations(rows: list[tuple], least: int, top: int) -> list[tuple]:
 @pytest.mark.parametrize("size, bits", [(24 << 20, 1 << 28), (2000, 32768)])
 def test_phrases_equal_plain_counts(spark, monkeypatch, size, bits):
     monkeypatch.setattr(collocations, "COUNTED_BYTES", size)
-    monkeypatch.setattr(collocations, "PAIR_BITS", bits)
+    monkeypatch.setattr(collocations, "MAP_BITS", bits)
     rows = made_documents(4, 1500)
     docs = spark.createDataFrame(rows, DOCS).repartition(6)
     got = collocations.find_collocations(docs, top=80)
