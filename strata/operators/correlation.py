@@ -6,8 +6,8 @@ x_a * x_b over those rows, as a handful of matrix products per Arrow batch.
 Each task shifts values by its first batch's column means (or the exact value of
 a column constant there), so that features with large offsets keep their
 precision. The per-task partial matrices (d x d, sized by the feature count,
-never by the rows) are moved to a common shift and summed per matrix row with a
-grouped map, then turned into r. The rows are read once.
+never by the rows) are moved to a common shift and summed per matrix row, then
+turned into r. The rows are read once.
 
 A feature that is constant on the rows of a pair gives an undefined r, returned
 as NULL, as is a pair with fewer than two complete rows.
@@ -16,7 +16,6 @@ as NULL, as is a pair with fewer than two complete rows.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +23,6 @@ from pyspark.sql import functions as F
 from strata.functions import sql
 from strata.session import ship_package
 
-# Groups in which the partial d x d matrices are summed before all are.
-FIRST_SUMS = 64
-
 # A pair's variance counts as zero when it is this small relative to the sum
 # of squares of its shifted values: rounding noise of a constant column.
 RELATIVE_VARIANCE_FLOOR = 1e-10
@@ -98,64 +94,63 @@ def _partial_sums(d: int):
     return run
 
 
-def _recentred_totals(group: pd.DataFrame) -> dict[str, np.ndarray]:
-    """Sum the partial sums of one matrix row after moving them to a common shift.
+def _add(total: dict[str, np.ndarray] | None, part: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Add a partial sum of one matrix row to the total so far, which keeps the shift ``c`` of its first part.
 
-    A partial computed with shift s is moved to the common shift c (the
-    first partial's) by expanding (x - c) = (x - s) + (s - c).
+    A part computed with shift s is moved to c by expanding (x - c) = (x - s) + (s - c).
     """
-    stacked = {k: np.stack(group[k].to_numpy()) for k in ("s", "n", "sa", "sb", "saa", "sbb", "sab")}
-    ref = stacked["s"][0]
-    db = stacked["s"] - ref  # per partial, shift difference of each b
-    da = db[:, :1]  # the row's own feature is the first entry
-    n, sa, sb = stacked["n"], stacked["sa"], stacked["sb"]
+    if total is None:
+        return part
+    db = part["s"] - total["s"]  # shift difference of each b
+    da = db[0]  # the row's own feature is the first entry
+    n, sa, sb = part["n"], part["sa"], part["sb"]
     return {
-        "n": n.sum(axis=0),
-        "sa": (sa + n * da).sum(axis=0),
-        "sb": (sb + n * db).sum(axis=0),
-        "saa": (stacked["saa"] + 2 * da * sa + n * da * da).sum(axis=0),
-        "sbb": (stacked["sbb"] + 2 * db * sb + n * db * db).sum(axis=0),
-        "sab": (stacked["sab"] + da * sb + db * sa + n * da * db).sum(axis=0),
+        "s": total["s"],
+        "n": total["n"] + n,
+        "sa": total["sa"] + sa + n * da,
+        "sb": total["sb"] + sb + n * db,
+        "saa": total["saa"] + part["saa"] + 2 * da * sa + n * da * da,
+        "sbb": total["sbb"] + part["sbb"] + 2 * db * sb + n * db * db,
+        "sab": total["sab"] + part["sab"] + da * sb + db * sa + n * da * db,
     }
 
 
-def _first_sums(group: pd.DataFrame) -> pd.DataFrame:
-    """Some partial sums of one matrix row as one, at the first one's shift."""
-    totals = _recentred_totals(group)
-    row = {"a": group["a"].iloc[0], "s": group["s"].iloc[0], **totals}
-    return pd.DataFrame({name: [value] for name, value in row.items()})
-
-
 def _finish(names: list[str]):
+    """Adds up the partial sums of the matrix rows that a task gets, as they come, and turns them into r."""
     name_array = np.asarray(names, dtype=object)
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        a = int(group["a"].iloc[0])
-        tot = _recentred_totals(group)
-        n = tot["n"]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            cov = tot["sab"] - tot["sa"] * tot["sb"] / n
-            va = tot["saa"] - tot["sa"] ** 2 / n
-            vb = tot["sbb"] - tot["sb"] ** 2 / n
-            r = cov / np.sqrt(va * vb)
-        undefined = (
-            (n < 2)
-            | (va <= RELATIVE_VARIANCE_FLOOR * tot["saa"])
-            | (vb <= RELATIVE_VARIANCE_FLOOR * tot["sbb"])
-            | ~np.isfinite(r)
-        )
-        r = np.where(undefined, np.nan, np.clip(r, -1.0, 1.0))
-        b = np.arange(a, a + len(n))
-        return pd.DataFrame(
-            {
-                "a": np.full(len(n), a, dtype=np.int32),
-                "b": b.astype(np.int32),
-                "feature_a": names[a],
-                "feature_b": name_array[b],
-                "n": n.astype(np.int64),
-                "r": pd.array(r, dtype="Float64"),
-            }
-        )
+    def run(batches):
+        totals: dict[int, dict[str, np.ndarray]] = {}
+        for batch in batches:
+            columns = [(name, batch[name]) for name in ("s", "n", "sa", "sb", "saa", "sbb", "sab")]
+            for i, a in enumerate(batch["a"].to_pylist()):
+                part = {name: column[i].values.to_numpy() for name, column in columns}
+                totals[a] = _add(totals.get(a), part)
+        for a, tot in totals.items():
+            n = tot["n"]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                cov = tot["sab"] - tot["sa"] * tot["sb"] / n
+                va = tot["saa"] - tot["sa"] ** 2 / n
+                vb = tot["sbb"] - tot["sb"] ** 2 / n
+                r = cov / np.sqrt(va * vb)
+            undefined = (
+                (n < 2)
+                | (va <= RELATIVE_VARIANCE_FLOOR * tot["saa"])
+                | (vb <= RELATIVE_VARIANCE_FLOOR * tot["sbb"])
+                | ~np.isfinite(r)
+            )
+            b = np.arange(a, a + len(n), dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(len(n), a, dtype=np.int32)),
+                    pa.array(b),
+                    pa.array([names[a]] * len(n), pa.string()),
+                    pa.array(name_array[b], pa.string()),
+                    pa.array(n.astype(np.int64)),
+                    pa.array(np.clip(r, -1.0, 1.0), mask=undefined),
+                ],
+                names=["a", "b", "feature_a", "feature_b", "n", "r"],
+            )
 
     return run
 
@@ -169,17 +164,15 @@ def pairwise_correlation(
 
     Columns: a, b (0-based positions in ``cols``), feature_a, feature_b, n (rows
     where both are present) and r (NULL when undefined). NaN counts as missing.
-    Each task that reads rows gives one partial d x d matrix. These are summed in
-    two steps, so that no task gets those of all others at once.
+    Each task that reads rows gives one partial d x d matrix. Their rows are dealt
+    out by ``a``; a task adds them up as they arrive and holds only its totals.
     """
     spark = df.sparkSession
     ship_package(spark)
     d = len(cols)
     prepared = df.selectExpr(*[f"{sql.nan_as_null(c)} AS c{i}" for i, c in enumerate(cols)])
     partials = prepared.mapInArrow(_partial_sums(d), _PARTIAL_SCHEMA)
-    part = F.pmod(F.spark_partition_id(), F.lit(FIRST_SUMS)).alias("_part")
-    sums = partials.select("*", part).groupBy("a", "_part").applyInPandas(_first_sums, _PARTIAL_SCHEMA)
-    pairs = sums.groupBy("a").applyInPandas(_finish(list(cols)), _PAIR_SCHEMA)
+    pairs = partials.repartition("a").mapInArrow(_finish(list(cols)), _PAIR_SCHEMA)
     if not include_diagonal:
         pairs = pairs.where(F.col("b") > F.col("a"))
     return pairs

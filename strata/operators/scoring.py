@@ -302,24 +302,11 @@ def linear_importance(catalog: DataFrame) -> DataFrame:
     )
 
 
-def forest_scores(rows: DataFrame, forest: Forest) -> DataFrame:
-    """``id`` and the class-1 probability by a forest (``score``) of rows with an array of manifest ``values``."""
-    ship_package(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(forest)
-
-    def run(batches):
-        for pdf in batches:
-            if len(pdf):
-                yield pd.DataFrame({"id": pdf["id"], "score": shared.value.probability(np.stack(pdf["values"]))})
-
-    return rows.select("id", "values").mapInPandas(run, "id bigint, score double")
-
-
 def saved_forests(catalog: DataFrame, trees: DataFrame) -> dict[str, Forest]:
     """The catalog's models without coefficients, from a table with one row per tree; one without trees is an error."""
     return {
-        r["model"]: Forest.of(stored_nodes(trees, r["model"], r["features"]).toPandas())
-        for r in catalog.where("coefficients IS NULL").select("model", "features").collect()
+        r["model"]: Forest.of(stored_nodes(trees, r["model"], r["features"]).toPandas(), r["kind"] == "boosted")
+        for r in catalog.where("coefficients IS NULL").select("model", "kind", "features").collect()
     }
 
 

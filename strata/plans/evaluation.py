@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata.functions import sql
 from strata.functions.ranking import hex_prefix_number, md5_key, rows_before
 from strata.operators import metrics, models, sampling, scoring, shapley
-from strata.operators.trees import Forest, stored_nodes
+from strata.operators.trees import forest_importances, forest_scores, stored_nodes
 from strata.plans.preprocess import select_features
 from strata.plans.training import fitting_rows
 from strata.session import materialize
@@ -93,10 +93,11 @@ def evaluate_saved_model(
         background = [r["values"] for r in sample.collect()]
         attributions = shapley.exact_linear_shapley(sample, background, linear[0])
     else:
-        forest = Forest.of(stored_nodes(trees, name, manifest).toPandas())
-        importances = forest.importances(len(manifest)).tolist()
-        scores = scoring.forest_scores(rows, forest)
-        attributions = shapley.tree_shapley(rows, forest, manifest, name)
+        nodes = materialize(stored_nodes(trees, name, manifest), "nodes")
+        by_feature = dict(forest_importances(nodes, manifest).collect())
+        importances = [by_feature[f] for f in manifest]
+        scores = forest_scores(rows, nodes)
+        attributions = shapley.tree_shapley(rows, nodes, manifest, name)
     scored = rows.select("id", "label").join(scores, "id").select(
         F.lit(name).alias("model"), "id", "label", "score", F.expr("int(score > 0.5)").alias("prediction"))
     scored.write.parquet(f"{out_dir}/predictions")

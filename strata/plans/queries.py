@@ -32,8 +32,8 @@ from strata.operators.entities import (
 from strata.operators.selection import chi2_scores as _chi2
 from strata.operators.selection import minmax_scale as _minmax
 from strata.operators.selection import prune_correlated as _prune
-from strata.operators.trees import Forest, saved_nodes
-from strata.plans import evaluation
+from strata.operators.trees import saved_nodes
+from strata.plans import evaluation, release
 from strata.plans.preprocess import clean_subjects, select_features, selected_long, split_of
 from strata.plans import training as _training
 from strata.plans.preprocess import preprocess as _preprocess
@@ -41,7 +41,7 @@ from strata.session import fresh_dir, materialize
 from strata.sources.catalog import check_manifest_columns as _check_manifest
 from strata.sources.catalog import list_features as _list_features
 from strata.sources.catalog import list_models as _list_models
-from strata.sources.catalog import read_catalog
+from strata.sources.catalog import read_catalog, update_catalog
 from strata.sources.manifest import read_manifest_frame, write_manifest as _write_manifest
 from strata.sources.recordings import (
     layout_of,
@@ -439,6 +439,18 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/responses")
 
 
+def release_boosted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the boosted candidate as ``xgboost`` and answer the requests that were rejected for want of it."""
+    run = fresh_dir(spark, "release")
+    catalog, trees = _catalog(spark, tables_dir), read_table(spark, tables_dir, "model_trees")
+    before = update_catalog(spark, catalog, f"{run}/catalog")
+    manifest = before.where("model = 'random_forest'").select("features").first()[0]
+    now = release.publish_boosted_model(spark, trees, "boosted_candidate", "xgboost", manifest, run)
+    saved = trees.where("model = 'random_forest'").unionByName(
+        spark.read.parquet(now.where("model = 'xgboost'").first()["path"] + "/trees"))
+    return release.answer_waiting_requests(spark, read_table(spark, tables_dir, "requests"), before, now, saved, run)
+
+
 def score_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     rec, lay = _recordings(spark, tables_dir)
     models = scoring.linear_models(_catalog(spark, tables_dir))
@@ -593,8 +605,7 @@ def tree_shapley(spark: SparkSession, tables_dir: str) -> DataFrame:
     data, fitted = _fit(spark, tables_dir, "random_forest")
     clf = _models.classifier(fitted["random_forest"])
     clf.write().overwrite().save(f"{out}/forest")
-    forest = Forest.of(saved_nodes(spark, f"{out}/forest").toPandas())
-    return _shapley.tree_shapley(_validation_values(data), forest, data.pre.manifest, "random_forest")
+    return _shapley.tree_shapley(_validation_values(data), saved_nodes(spark, f"{out}/forest"), data.pre.manifest)
 
 
 def sampled_shapley(spark: SparkSession, tables_dir: str, n_rows: int = 50, n_samples: int = 100) -> DataFrame:

@@ -9,7 +9,7 @@ models); nothing is refitted.
 Layout of a run folder::
 
     preprocess/{quarantine,manifest,selected}   profile/   split/
-    models/<name>/ (the PipelineModel, plus manifest/)   catalog/
+    models/<name>/<save>/ (the PipelineModel, plus manifest/)   catalog/version=<time>/
     evaluation/{metrics,confusion,importance,attributions,summary,leaderboard,best}
 """
 
@@ -27,10 +27,10 @@ from strata.functions import sql
 from strata.operators import metrics, models, profile, sampling, shapley
 from strata.operators.entities import entity_means, split_clean
 from strata.operators.scoring import score_linear_requests, score_requests_with_model, validate_requests
-from strata.operators.trees import Forest, saved_nodes
+from strata.operators.trees import saved_nodes
 from strata.plans.preprocess import Preprocessed, preprocess, split_of
-from strata.session import materialize
-from strata.sources.catalog import CATALOG_SCHEMA, read_catalog, require_manifest_columns
+from strata.session import fresh_name, materialize
+from strata.sources.catalog import CATALOG_SCHEMA, read_catalog, require_manifest_columns, update_catalog
 from strata.sources.manifest import read_manifest, write_manifest
 from strata.sources.recordings import Layout, layout_of, read_recordings
 
@@ -91,25 +91,17 @@ def save_run_models(
     out_dir: str,
     params: dict[str, dict],
 ) -> DataFrame:
-    """Save each model under its name with its manifest; write and return the catalog."""
+    """Save each model under its name with its manifest, then switch the catalog to them; returns the catalog.
+
+    Each save has a folder of its own, so the models of the catalog before stay whole until the switch, and after it.
+    """
     rows = []
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     for name, model in fitted.items():
-        path = models.save_model(model, f"{out_dir}/models", name)
+        path = models.save_model(model, f"{out_dir}/models/{name}", fresh_name("saved"))
         write_manifest(spark, manifest, f"{path}/manifest")
         rows.append(models.catalog_row(name, model, path, manifest, params[name], now))
-    catalog = spark.createDataFrame(rows, CATALOG_SCHEMA)
-    catalog_path = f"{out_dir}/catalog"
-    try:
-        earlier = spark.read.parquet(catalog_path)
-        kept = earlier.join(catalog.select("model"), "model", "left_anti")
-        catalog = kept.unionByName(catalog)
-        catalog = materialize(catalog)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-    catalog.write.mode("overwrite").parquet(catalog_path)
-    return spark.read.parquet(catalog_path)
+    return update_catalog(spark, spark.createDataFrame(rows, CATALOG_SCHEMA), f"{out_dir}/catalog")
 
 
 def training_run(
@@ -215,8 +207,7 @@ def evaluation_run(
             clf = models.classifier(model)
             forest_dir = f"{out}/forests/{name}"
             clf.write().overwrite().save(forest_dir)
-            forest = Forest.of(saved_nodes(spark, forest_dir).toPandas())
-            attributions.append(shapley.tree_shapley(rows, forest, manifest, name))
+            attributions.append(shapley.tree_shapley(rows, saved_nodes(spark, forest_dir), manifest, name))
         elif len(background) > 0 and len(manifest) >= 2:
             attributions.append(
                 shapley.kernel_shapley(model, name, sample_rows, background, manifest, n_samples)

@@ -34,10 +34,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def fresh_name(label: str) -> str:
+    """A name that no other run uses."""
+    return f"{label}-{uuid.uuid4().hex[:12]}"
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint folder, for one run."""
     base = checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{base.rstrip('/')}/{fresh_name(label)}"
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:

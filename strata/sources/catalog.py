@@ -8,11 +8,17 @@ intercept; params is JSON text. The catalog is small (one row per model).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import sql
+from strata.session import fresh_name
+
+#: Names the folder of each version of a catalog; the latest one sorts last.
+VERSION = "version"
 
 CATALOG_SCHEMA = T.StructType(
     [
@@ -31,14 +37,35 @@ CATALOG_SCHEMA = T.StructType(
 BROADCAST_MODELS = 10_000
 
 
-def read_catalog(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
-    """Read the catalog table; an absent catalog is an error unless ``missing_ok``."""
+def read_catalog(spark: SparkSession, path: str, missing_ok: bool = False, version: str | None = None) -> DataFrame:
+    """Read the catalog table; an absent catalog is an error unless ``missing_ok``.
+
+    Of a catalog written by ``update_catalog`` this is the latest version, or the one named.
+    """
     try:
-        return spark.read.parquet(path)
+        catalog = spark.read.parquet(path)
     except Exception as err:
-        if missing_ok and "PATH_NOT_FOUND" in str(err):
+        if missing_ok and ("PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)):
             return spark.createDataFrame([], CATALOG_SCHEMA)
         raise
+    if VERSION not in catalog.columns:
+        return catalog
+    version = version or catalog.agg(F.max(VERSION)).first()[0]
+    return catalog.where(F.col(VERSION) == version).drop(VERSION)
+
+
+def update_catalog(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Add models to the catalog at ``path``, or replace those of the same name, in one step.
+
+    All rows go to a new version, which is a single file: it is there or it is not, so a reader finds the old catalog until
+    the new one is complete, also if the save stops halfway. Earlier versions stay readable.
+    """
+    earlier = read_catalog(spark, path, missing_ok=True)
+    catalog = earlier.join(rows.select("model"), "model", "left_anti").unionByName(rows).select(*CATALOG_SCHEMA.names)
+    now = dt.datetime.now(dt.timezone.utc)
+    version = fresh_name(f"{now:%Y%m%dT%H%M%S.%f}")
+    catalog.coalesce(1).write.parquet(f"{path}/{VERSION}={version}")
+    return read_catalog(spark, path, version=version)
 
 
 def catalog_side(catalog: DataFrame) -> DataFrame:
@@ -78,7 +105,6 @@ def require_manifest_columns(catalog: DataFrame, columns: list[str]) -> None:
         check_manifest_columns(catalog, columns)
         .where(~F.col("present"))
         .select("model", "feature")
-        .limit(20)
         .collect()
     )
     if missing:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import sql
+from strata.sources.schema import file_fault, read_raw, recordings_schema, with_schema
 
 ID_COL = "id"
 LABEL_COL = "class"
@@ -52,72 +53,25 @@ def layout_of(df: DataFrame, id_col: str = ID_COL, label_col: str = LABEL_COL) -
     return Layout(id_col, label_col, tuple(feature_columns(df, id_col, label_col)))
 
 
-def declared_schema(
-    columns: list[str],
-    id_col: str = ID_COL,
-    label_col: str = LABEL_COL,
-    integer_features: tuple[str, ...] = (),
-) -> T.StructType:
-    """Schema of a recordings file from its header: bigint id, double features, int label."""
-    fields = []
-    for name in columns:
-        if name == id_col:
-            dtype: T.DataType = T.LongType()
-        elif name == label_col:
-            dtype = T.IntegerType()
-        elif name in integer_features:
-            dtype = T.LongType()
-        else:
-            dtype = T.DoubleType()
-        fields.append(T.StructField(name, dtype, True))
-    return T.StructType(fields)
-
-
 def read_recordings(
     spark: SparkSession,
     path: str,
     fmt: str | None = None,
     schema: T.StructType | None = None,
-    id_col: str = ID_COL,
-    label_col: str = LABEL_COL,
 ) -> DataFrame:
-    """Read recordings from Parquet or a headed CSV with a declared schema.
+    """Read recordings from Parquet or a headed CSV, held against a stored schema (by default that of the recordings).
 
-    The file's header or footer gives the column names in order, and
-    ``declared_schema`` their types: a CSV is read with them, and a Parquet file
-    whose id or label is not an integer, or that has a feature without numbers,
-    is refused unless ``schema`` says otherwise. Nothing is inferred from values. Values are returned as stored; NaN
-    handling is the caller's choice (see ``nan_to_null``).
+    A file that lacks a column, has one too many, or holds another type is refused with a ``ValueError`` that names the
+    column. A text file's types are those of its values, which takes a pass of its own. The columns come in the order of
+    the schema, whatever that of the file. Values are returned as stored; NaN handling is the caller's choice (see
+    ``nan_to_null``).
     """
-    fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
-    if fmt == "parquet":
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        wrong = [
-            f"{have.name} is {have.dataType.simpleString()}, not {want.dataType.simpleString()}"
-            for have, want in zip(df.schema, declared_schema(df.columns, id_col, label_col))
-            if not isinstance(
-                have.dataType,
-                T.NumericType if isinstance(want.dataType, T.DoubleType) else T.IntegralType,
-            )
-        ]
-        if schema is None and wrong:
-            raise ValueError(f"{path} does not have the declared schema: {', '.join(wrong)}")
-    elif fmt == "csv":
-        if schema is None:
-            header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
-            schema = declared_schema(header, id_col, label_col)
-        df = (
-            spark.read.option("header", True)
-            .option("mode", "FAILFAST")
-            .option("nanValue", "NaN")
-            .schema(schema)
-            .csv(path)
-        )
-    else:
-        raise ValueError(f"unsupported recordings format {fmt!r}")
-    layout_of(df, id_col, label_col)
-    return df
+    schema = schema or recordings_schema()
+    raw = read_raw(spark, path, fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet"))
+    fault = file_fault(raw, schema)
+    if fault:
+        raise ValueError(f"{path} is not a file of recordings: {fault[0]} {fault[1]!r}")
+    return with_schema(raw, schema)
 
 
 def nan_to_null(c: Column | str) -> Column:
