@@ -170,8 +170,7 @@ def pairwise_correlation(
     spark = df.sparkSession
     ship_package(spark)
     d = len(cols)
-    prepared = df.selectExpr(*[f"{sql.nan_as_null(c)} AS c{i}" for i, c in enumerate(cols)])
-    partials = prepared.mapInArrow(_partial_sums(d), _PARTIAL_SCHEMA)
+    partials = df.selectExpr(*map(sql.quote, cols)).mapInArrow(_partial_sums(d), _PARTIAL_SCHEMA)
     pairs = partials.repartition("a").mapInArrow(_finish(list(cols)), _PAIR_SCHEMA)
     if not include_diagonal:
         pairs = pairs.where(F.col("b") > F.col("a"))

@@ -1,39 +1,97 @@
 """Subject-level tables: averaging repeated recordings, and finding unusable subjects.
 
-Averaging is a single hash aggregate on the key. Partial aggregation runs on
-the map side, so a subject holding a large share of all rows adds one partial
-row per task to the shuffle, not its rows.
+Means are sums over hundreds of columns, which numpy adds up by Arrow batch. A
+subject holding a large share of all rows adds one partial row per batch to the
+shuffle, not its rows.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions import sql
+from strata.session import ship_package
 from strata.sources.recordings import Layout
 
+#: Partial sums of subjects that are added up at once.
+MERGED_ROWS = 2_000
+
 
 def q(name: str) -> Column:
     """A column by its exact name, quoted so that dots or spaces are safe."""
     return F.col(sql.quote(name))
 
 
+def _totals(ids: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add up the rows of equal ids, which stand together, one after the other as SQL engines do."""
+    first = np.r_[True, ids[1:] != ids[:-1]]
+    group, totals = np.cumsum(first) - 1, []
+    for rows in (sums, counts):
+        total = np.zeros((group[-1] + 1, rows.shape[1]), rows.dtype)
+        np.add.at(total, group, rows)
+        totals.append(total)
+    return ids[first], *totals
+
+
+def _partial_sums(batches):
+    """Sums and counts of the present values by id, for each Arrow batch of recordings."""
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        ids = batch.column(0).to_numpy()
+        order = np.argsort(ids, kind="stable")
+        x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(np.float64, copy=False) for c in batch.columns[1:]])[order]
+        present = ~np.isnan(x)
+        ids, sums, counts = _totals(ids[order], np.where(present, x, 0.0), present.astype(np.int64))
+        offsets = np.arange(len(ids) + 1, dtype=np.int32) * x.shape[1]
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(part.ravel())) for part in (sums, counts)]
+        yield pa.RecordBatch.from_arrays([pa.array(ids), *lists], names=["id", "sums", "counts"])
+
+
+def _means(names: list[str]):
+    """The means by id from partial sums that come in the order of the ids."""
+
+    def finished(ids, sums, counts):
+        means = np.divide(sums, counts, out=np.full(sums.shape, np.nan), where=counts > 0)
+        columns = [pa.array(column, from_pandas=True) for column in np.ascontiguousarray(means.T)]
+        return pa.RecordBatch.from_arrays([pa.array(ids), *columns], names=names)
+
+    def run(batches):
+        held = None  # the last id, which may go on in the next batch
+        for batch in batches:
+            for start in range(0, batch.num_rows, MERGED_ROWS):
+                part = batch.slice(start, MERGED_ROWS)
+                new = [part["id"].to_numpy(), *[part[name].flatten().to_numpy().reshape(part.num_rows, -1) for name in ("sums", "counts")]]
+                ids, sums, counts = _totals(*(new if held is None else map(np.concatenate, zip(held, new))))
+                held = ids[-1:], sums[-1:], counts[-1:]
+                if len(ids) > 1:
+                    yield finished(ids[:-1], sums[:-1], counts[:-1])
+        if held is not None:
+            yield finished(*held)
+
+    return run
+
+
 def entity_means(recordings: DataFrame, layout: Layout) -> DataFrame:
     """One row per non-null id: the mean of each feature and of the label.
 
     NaN counts as missing. Each mean is over the subject's non-null values and
     is NULL when there are none; repeated rows count each time. A subject whose
     recordings disagree on the label gets a fractional label mean.
+
+    Tasks add up the recordings of a subject before the shuffle, and again as the
+    partial sums arrive in the order of the ids, so no subject is held as a whole.
     """
-    key = sql.quote(layout.id_col)
-    cols = list(layout.features) + [layout.label_col]
-    return sql.group_by(
-        recordings,
-        [key],
-        [f"avg({sql.nan_as_null(c)}) AS {sql.quote(c)}" for c in cols],
-        where=f"{key} IS NOT NULL",
-    )
+    ship_package(recordings.sparkSession)
+    key, cols = sql.quote(layout.id_col), [*layout.features, layout.label_col]
+    rows = recordings.where(f"{key} IS NOT NULL").selectExpr(f"CAST({key} AS BIGINT) AS id", *map(sql.quote, cols))
+    partial = rows.mapInArrow(_partial_sums, "id bigint, sums array<double>, counts array<bigint>")
+    schema = T.StructType([T.StructField(layout.id_col, T.LongType()), *[T.StructField(c, T.DoubleType()) for c in cols]])
+    return partial.repartition("id").sortWithinPartitions("id").mapInArrow(_means(schema.names), schema)
 
 
 def has_null_feature_sql(layout: Layout) -> str:

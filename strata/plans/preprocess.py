@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.functions import sql
 from strata.operators.entities import entity_means, split_clean
@@ -69,16 +70,19 @@ def preprocess(
     fit_on: str = "all",
     test_size: float = 0.2,
     split_seed: int = 10,
+    schema: StructType | None = None,
 ) -> Preprocessed:
     """Run the preprocessing job; with ``out_dir`` its outputs are written there.
 
+    ``schema`` is what the file must match, by default the stored schema of the recordings.
+
     Written: ``quarantine`` (subjects and reasons), ``manifest`` (ordered
     feature names), ``selected`` (id, manifest features, label) and, when
     fitted on train, ``split``.
     """
     if fit_on not in ("all", "train"):
         raise ValueError("fit_on must be 'all' or 'train'")
-    recordings = read_recordings(spark, recordings_path)
+    recordings = read_recordings(spark, recordings_path, schema=schema)
     layout = layout_of(recordings)
     clean, quarantined = clean_subjects(recordings, layout)
     split = None

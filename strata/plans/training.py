@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.functions import sql
 from strata.operators import metrics, models, profile, sampling, shapley
@@ -63,6 +64,7 @@ def training_data(
     test_size: float = 0.2,
     oversample: bool = True,
     fit_on: str = "all",
+    schema: StructType | None = None,
 ) -> TrainingData:
     """Preprocessed subjects, the split, and the rows models are fitted on.
 
@@ -70,7 +72,7 @@ def training_data(
     """
     pre = preprocess(
         spark, recordings_path, out_dir=f"{out_dir}/preprocess" if out_dir else None, k=k, fit_on=fit_on,
-        test_size=test_size,
+        test_size=test_size, schema=schema,
     )
     lay = pre.layout
     split = pre.split if pre.split is not None else materialize(split_of(pre.clean, lay, test_size=test_size))
@@ -115,15 +117,16 @@ def training_run(
     rounds: int = 100,
     trees: int = 100,
     fit_on: str = "all",
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Run the whole training job; one row per saved model with the row counts.
 
     With ``fit_on="train"`` validation subjects have no part in selecting the
     features, and the rows also hold accuracy, f1 and roc_auc on them.
     """
-    data = training_data(spark, recordings_path, out_dir, k=k, test_size=test_size, fit_on=fit_on)
+    data = training_data(spark, recordings_path, out_dir, k=k, test_size=test_size, fit_on=fit_on, schema=schema)
     profile.profile_table(
-        read_recordings(spark, recordings_path)
+        read_recordings(spark, recordings_path, schema=schema)
     ).write.mode("overwrite").parquet(f"{out_dir}/profile")
     data.split.write.mode("overwrite").parquet(f"{out_dir}/split")
     fitted = models.fit_models(data.train, data.pre.manifest, which, seed=seed, rounds=rounds, trees=trees)
@@ -163,6 +166,7 @@ def evaluation_run(
     run_dir: str,
     explain_rows: int = 50,
     n_samples: int = 100,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Evaluate every saved model of a training run on its saved validation split.
 
@@ -175,7 +179,7 @@ def evaluation_run(
     entries = catalog.select("model", "kind", "path").collect()
     if not entries:
         raise ValueError(f"no saved models in {run_dir}/catalog")
-    recordings = read_recordings(spark, recordings_path)
+    recordings = read_recordings(spark, recordings_path, schema=schema)
     require_manifest_columns(catalog, recordings.columns)
     lay = layout_of(recordings)
     clean, _ = split_clean(entity_means(recordings, lay), lay)

@@ -4,28 +4,25 @@ The same validation and scoring plan as the batch job runs on a file stream:
 
 * the source reads new files with a declared schema (request_id, sent_at,
   body); nothing is inferred from the data;
-* ``dropDuplicates(["request_id"])`` keeps one row per request id across all
-  micro-batches. It keeps no watermark on purpose: a retry may arrive any time
-  later and a late row (old ``sent_at``) must still be scored, so no row is
-  dropped for lateness. Its state holds one key per request id;
+* one stream judges and scores each request, and ``dropDuplicates`` keeps one
+  outcome per request id across all micro-batches. It keeps no watermark on
+  purpose: a retry may arrive any time later and a late row (old ``sent_at``)
+  must still be scored. Its state, one key per request id, is the only one;
 * the catalog is read once when the stream starts and broadcast into the join;
-* responses and rejected requests go to two file sinks, each with its own
-  checkpoint. File sinks commit each micro-batch atomically through their
+* two more streams take the outcomes to a table of responses and one of
+  rejected requests. File sinks commit each micro-batch atomically through their
   metadata log, so a stop and restart at any point loses and repeats nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.scoring import (
     judge_requests,
     outcomes_by_any_model,
     probability_columns,
     saved_forests,
-    score_linear_requests,
 )
 from strata.sources.catalog import read_catalog
 
@@ -45,55 +42,20 @@ def request_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
     return reader.load(source_dir)
 
 
-def start_scoring(
-    spark: SparkSession,
-    source_dir: str,
-    catalog_path: str,
-    out_dir: str,
-    available_now: bool = True,
-    fmt: str = "parquet",
-    max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
-    """Start the two streaming queries; ``<out_dir>/checkpoints`` holds their progress.
-
-    Responses go to ``<out_dir>/responses`` and rejected requests, with status
-    and reason, to ``<out_dir>/rejected``.
-    """
-    catalog = read_catalog(spark, catalog_path)
-    base = out_dir.rstrip("/")
-    queries = []
-    for sink, build in (
-        ("responses", lambda v: score_linear_requests(v).dropDuplicates(["request_id"])),
-        ("rejected", lambda v: v.where(F.col("status") != 200).select(*REJECTED_COLUMNS).dropDuplicates(["request_id"])),
-    ):
-        stream = request_stream(spark, source_dir, fmt, max_files_per_trigger)
-        validated = judge_requests(stream, catalog)
-        writer = (
-            build(validated)
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", f"{base}/checkpoints/{sink}")
-            .option("path", f"{base}/{sink}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        queries.append(writer.start())
-    return queries
-
-
 def run_until_caught_up(
     spark: SparkSession, source_dir: str, catalog_path: str, out_dir: str, fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every file present now, stop, and return the responses written so far."""
-    for query in start_scoring(spark, source_dir, catalog_path, out_dir, True, fmt, max_files_per_trigger):
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/responses")
+    """Answer the requests to linear models in the files present now; returns all responses so far.
+
+    Accepted requests to other models stay in ``<out_dir>/outcomes`` without an answer.
+    """
+    responses, _ = answer_until_caught_up(spark, source_dir, catalog_path, None, out_dir, fmt, max_files_per_trigger)
+    return responses.drop("status")
 
 
 def answer_until_caught_up(
-    spark: SparkSession, source_dir: str, catalog_path: str, trees: DataFrame, out_dir: str, fmt: str = "parquet",
+    spark: SparkSession, source_dir: str, catalog_path: str, trees: DataFrame | None, out_dir: str, fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Answer every request in the files present now, by any saved model, and return all responses and rejections so far.
@@ -101,7 +63,7 @@ def answer_until_caught_up(
     A first stream judges, scores and keeps one outcome per request id; this is the only place where ids are remembered.
     Two more streams read the outcomes and append each to ``<out_dir>/responses`` or ``<out_dir>/rejected``. Each has a
     checkpoint, so after a stop at any point the next call goes on where they were. ``trees`` has one row per tree for
-    the models without coefficients; every model is loaded once.
+    the models without coefficients; every model is loaded once. Without ``trees`` only linear models answer.
     """
     base = out_dir.rstrip("/")
     catalog = read_catalog(spark, catalog_path)
@@ -112,8 +74,8 @@ def answer_until_caught_up(
         return spark.read.schema(rows.schema).parquet(f"{base}/{sink}")
 
     judged = judge_requests(request_stream(spark, source_dir, fmt, max_files_per_trigger), catalog)
-    outcomes = outcomes_by_any_model(judged, saved_forests(catalog, trees)).dropDuplicates(["request_id"])
+    outcomes = outcomes_by_any_model(judged, saved_forests(catalog, trees) if trees is not None else {}).dropDuplicates(["request_id"])
     append(outcomes, "outcomes")
     decided = spark.readStream.schema(outcomes.schema).parquet(f"{base}/outcomes")
-    answered = decided.where("status = 200").selectExpr("request_id", "model", "status", *probability_columns("p"))
+    answered = decided.where("p IS NOT NULL").selectExpr("request_id", "model", "status", *probability_columns("p"))
     return append(answered, "responses"), append(decided.where("status != 200").select(*REJECTED_COLUMNS), "rejected")

@@ -9,6 +9,7 @@ import pytest
 
 from strata.operators.monitoring import auc_difference_test, feature_drift
 from strata.plans import training
+from strata.sources.schema import parse_columns
 
 
 def test_auc_difference_equals_pairwise_counts(spark):
@@ -49,9 +50,33 @@ def test_training_from_csv_without_validation_labels(spark, tmp_path):
     os.mkdir(tmp_path / "t")
     rows.to_csv(tmp_path / "t" / "r.csv", index=False)
     rows.to_parquet(tmp_path / "t" / "r.parquet")
-    run = lambda name: training.training_run(spark, str(tmp_path / "t" / name), str(tmp_path / f"run-{name}"), "logistic_regression", k=3, fit_on="train").collect()
+    schema = parse_columns("id bigint, u, v, w, x, y, z, class int")
+    run = lambda name: training.training_run(spark, str(tmp_path / "t" / name), str(tmp_path / f"run-{name}"), "logistic_regression",
+                                             k=3, fit_on="train", schema=schema).collect()
     csv, parquet = run("r.csv"), run("r.parquet")
     assert csv == parquet and csv[0].n_features == 3 and 0 <= csv[0].roc_auc <= 1
     rows.assign(v="text").to_parquet(tmp_path / "t" / "wrong.parquet")
-    with pytest.raises(ValueError, match="v is string"):
+    with pytest.raises(ValueError, match="wrong_type 'v'"):
         run("wrong.parquet")
+
+
+def test_evaluation_of_a_training_run_writes_all_its_tables(spark, tmp_path):
+    """On made-up rows, the evaluation holds metrics, importances and attributions of each saved model."""
+    rng = np.random.default_rng(9)
+    rows = pd.DataFrame(rng.normal(size=(90, 4)), columns=list("wxyz"))
+    rows.insert(0, "id", np.arange(90))
+    rows["class"] = (rows["w"] + 0.3 * rng.normal(size=90) > 0).astype("int32")
+    rows.to_parquet(tmp_path / "r.parquet")
+    schema, run = parse_columns("id bigint, w, x, y, z, class int"), str(tmp_path / "run")
+    saved = training.training_run(spark, str(tmp_path / "r.parquet"), run, k=3, rounds=3, trees=4, schema=schema).collect()
+    assert {r["model"] for r in saved} == {"logistic_regression", "random_forest", "xgboost"}
+    result = training.evaluation_run(spark, str(tmp_path / "r.parquet"), run, explain_rows=6, n_samples=10, schema=schema)
+    assert {r["model"]: 0.5 < r["accuracy"] <= 1 for r in result.collect()} == dict.fromkeys({r["model"] for r in saved}, True)
+    read = lambda name: spark.read.parquet(f"{run}/evaluation/{name}").toPandas()
+    assert read("importance").groupby("model").size().to_dict() == dict.fromkeys({r["model"] for r in saved}, 3)
+    attributions = read("attributions")
+    assert attributions.groupby("model").id.nunique().to_dict() == {"logistic_regression": 6, "random_forest": 18, "xgboost": 6}
+    whole = attributions.groupby(["model", "id"]).agg({"phi": "sum", "base_value": "first"}).sum(axis=1)
+    assert whole.between(-1e-9, 1 + 1e-9).all()
+    assert len(read("leaderboard")) == 3 and len(read("best")) == 1 and set(read("summary")["rank"]) == {1, 2, 3}
+    assert read("confusion").groupby("model")["n"].sum().eq(18).all()
