@@ -101,16 +101,17 @@ class ContextTrees:
         return np.add.reduceat(cost, starts, axis=0)
 
 
-def learn_trees(labelled: DataFrame, label: str = "lang", order: int = 3, sample_docs: int = 400) -> ContextTrees:
+def learn_trees(labelled: DataFrame, label: str = "lang", order: int = 3, sample_docs: int = 400) -> ContextTrees | None:
     """Learn context trees from a labelled table with ``doc_id``, ``text`` and ``label``.
 
     The trees are learned from about ``sample_docs`` whole documents of each class, drawn by a hash of the id; what the
-    driver gets is the distinct words of those. Rows without label or text teach nothing.
+    driver gets is the distinct words of those. Rows without label or text teach nothing; if there are no others, there
+    are no trees (None), and every text counts as undetermined.
     """
     labelled = labelled.where(F.col(label).isNotNull() & F.col("text").isNotNull())
     sizes = {row[0]: row[1] for row in labelled.groupBy(label).count().collect()}
     if not sizes:
-        raise ValueError("no labelled texts to learn from")
+        return None
     share = F.coalesce(*[F.when(F.col(label) == name, F.lit(sample_docs / size)) for name, size in sizes.items()])
     sample = labelled.where(hash_share("doc_id", 3) < share).select("doc_id", "text", F.col(label).cast("string").alias("class"))
 
@@ -137,7 +138,7 @@ def posteriors(bits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def identify_language(docs: DataFrame, trees: ContextTrees, id_column: str = "doc_id") -> DataFrame:
+def identify_language(docs: DataFrame, trees: ContextTrees | None, id_column: str = "doc_id") -> DataFrame:
     """The language of every whole text: that whose context tree gives it the shortest code.
 
     Returns the id column, ``lang_pred``, ``score`` (its probability, 0 to 1) and ``bits_per_byte`` (how well the tree
@@ -145,6 +146,9 @@ def identify_language(docs: DataFrame, trees: ContextTrees, id_column: str = "do
     lengths go to the language whose name is first. Contexts end at white space, so the code length of a word is the
     same everywhere and is computed once.
     """
+    if trees is None:
+        return docs.select(id_column, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(None).cast("double").alias("bits_per_byte"))
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def run(batches):

@@ -55,7 +55,7 @@ def measure_mixture(members: DataFrame, steps: np.ndarray, size: int) -> tuple[n
     return (rows[:, 1], rows[:, 2:]) if len(rows) else (np.zeros(size), np.zeros((size, size)))
 
 
-def mix_domains(docs: DataFrame, trees: ContextTrees, shares: dict[str, float], id_column: str = "doc_id",
+def mix_domains(docs: DataFrame, trees: ContextTrees | None, shares: dict[str, float], id_column: str = "doc_id",
                 passes: int = 40) -> DataFrame:
     """How often to use each document so that the expected words of each domain match the target ``shares``.
 
@@ -67,8 +67,12 @@ def mix_domains(docs: DataFrame, trees: ContextTrees, shares: dict[str, float],
 
     Returns the id column, ``n_words``, ``membership`` (by domain name), ``rate`` and ``copies`` (the rate rounded up or
     down by a hash of the id, so that it holds on average), a row for each row of ``docs``. NULL and empty texts have no
-    words and the rate of an even mixture; an empty table gives an empty result.
+    words and the rate of an even mixture; an empty table gives an empty result. Without a classifier (None) or a target
+    every document is used once.
     """
+    if trees is None or not shares:
+        return docs.select(id_column, F.lit(0).cast("long").alias("n_words"), F.create_map().cast("map<string,double>").alias("membership"),
+                           F.lit(1.0).alias("rate"), F.lit(1.0).alias("copies"))
     names = trees.classes
     if unknown := set(shares) - set(names):
         raise ValueError(f"no labelled text for the domains {sorted(unknown)}")

@@ -87,18 +87,18 @@ class QualityModel:
         return model
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 8000) -> QualityModel:
+def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 8000) -> QualityModel | None:
     """Learn what good text looks like from ``labels`` (``doc_id``, ``quality`` 0 or 1) and unlabelled documents.
 
     About ``sample_docs`` documents labelled 1 are the trusted positives, and about twice as many without any label the
     unlabelled text, both drawn by a hash of the id. Labels of 0 serve only to estimate the class prior, the share of 1
-    among all labels. NULL labels count as none.
+    among all labels. NULL labels count as none. Without a positive there is no model (None), which finds no fault.
     """
     labels = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
     good, total = labels.agg(F.count_if(F.col("quality") == 1), F.count("*")).first()
     rest = docs.select("doc_id").count() - total
     if not good:
-        raise ValueError("no document is labelled as good")
+        return None
     prior = min(max(good / total, 0.01), 0.99)
     chosen = docs.select("doc_id").join(labels, "doc_id", "left").where(
         F.when(F.col("quality") == 1, hash_share("doc_id", 6) < sample_docs / good)
@@ -119,12 +119,14 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 8000) -
     return QualityModel.learn(features[trusted], unlabelled, prior)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7, id_column: str = "doc_id") -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = 0.7, id_column: str = "doc_id") -> DataFrame:
     """How likely every whole text is to be of good quality.
 
     Returns the id column, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on), a row for each row of
-    ``docs``. NULL and empty texts are scored as texts without content.
+    ``docs``. NULL and empty texts are scored as texts without content. Without a model all texts have score 1.
     """
+    if model is None:
+        return docs.select(id_column, F.lit(1.0).alias("score"), F.lit(1).alias("predicted"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):

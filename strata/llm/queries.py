@@ -28,6 +28,11 @@ def fold(parts: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
 
 
+def known_shares(trees: language.ContextTrees | None) -> dict[str, float]:
+    """The target shares of those languages that have labelled texts."""
+    return {name: share for name, share in LANGUAGE_SHARES.items() if trees and name in trees.classes}
+
+
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives and report what the archives hold for each."""
     out = fresh_dir(spark, "warc")
@@ -70,7 +75,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def language_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document for the words of the languages to reach their target shares."""
     docs = read_table(spark, folder, "documents")
-    return mixing.mix_domains(docs, language.learn_trees(docs), LANGUAGE_SHARES)
+    trees = language.learn_trees(docs)
+    return mixing.mix_domains(docs, trees, known_shares(trees))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

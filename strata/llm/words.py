@@ -15,6 +15,8 @@ from strata.session import ship_package
 BLOCK_BYTES = 4 << 20
 #: Distinct words that a task remembers before it starts afresh. Results do not depend on it.
 REMEMBERED_WORDS = 400_000
+#: New words whose values are computed at once, which bounds the memory for it.
+COMPUTED_WORDS = 20_000
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -64,7 +66,8 @@ class WordValues:
             self.numbers, self.rows = WordNumbers(), None
         ids = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         if self.numbers.fresh or self.rows is None:
-            new, count = self.compute(self.numbers.fresh), len(self.numbers)
+            fresh, count = self.numbers.fresh, len(self.numbers)
+            new = np.concatenate([self.compute(fresh[i:i + COMPUTED_WORDS]) for i in range(0, max(1, len(fresh)), COMPUTED_WORDS)])
             if self.rows is None:
                 self.rows = np.empty((max(1024, count), *new.shape[1:]), new.dtype)
             elif count > len(self.rows):
@@ -76,9 +79,11 @@ class WordValues:
 
 def sum_by_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Add up the rows of each text, given how many rows each text has."""
-    total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
-    ends = np.cumsum(lengths)
-    return total[ends] - total[ends - lengths]
+    starts = np.cumsum(lengths) - lengths
+    total = np.zeros((len(lengths), *values.shape[1:]))
+    if len(values):  # an empty text adds nothing, and begins where the next one does
+        total[lengths > 0] = np.add.reduceat(values, starts[lengths > 0], axis=0, dtype=np.float64)
+    return total
 
 
 def map_texts(docs: DataFrame, function: Callable, fields: str, id_column: str = "doc_id",
