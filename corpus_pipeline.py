@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables with the labels and
 benchmark items it needs. All but the last return rows of the documents as they are; the last adds how often to use each.
-Rows without an id cannot be judged and stay.
+Rows without an id cannot be judged and stay. Rows that share an id share its fate. A NULL or empty text has no language
+and goes in the first stage; the later ones would keep it. An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.llm import benchmark_overlap, language, mixing, quality, shingle_join
-from strata.llm.queries import LANGUAGE_SHARES, read_table
+from strata.llm.queries import known_shares, read_table
 from strata.llm.words import join_narrow
 from strata.session import materialize
 
@@ -21,8 +22,11 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those whose language stays in doubt."""
-    found = language.identify_language(docs, language.learn_trees(docs))
+    """Drop documents without a letter, and those whose language stays in doubt; without any labelled text, drop none."""
+    trees = language.learn_trees(docs)
+    if trees is None:
+        return docs
+    found = language.identify_language(docs, trees)
     return without(docs, found.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < 0.5)))
 
 
@@ -43,12 +47,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add how often to use each document (``copies``) for the languages to reach their target shares."""
+    """Add ``rate`` and how often to use each document (``copies``) for the languages to reach their target shares.
+
+    Columns of these names that the documents had before are replaced. Documents that are not used go.
+    """
     trees = language.learn_trees(docs)
-    shares = {name: share for name, share in LANGUAGE_SHARES.items() if name in trees.classes}
-    copies = materialize(mixing.mix_domains(docs, trees, shares).groupBy("doc_id").agg(
+    copies = materialize(mixing.mix_domains(docs, trees, known_shares(trees)).groupBy("doc_id").agg(
         F.max("rate").alias("rate"), F.max("copies").alias("copies")), "copies")
-    return join_narrow(docs, copies, "doc_id", "left").where("copies > 0 OR copies IS NULL")
+    return join_narrow(docs.drop("rate", "copies"), copies, "doc_id", "left").where("copies > 0 OR copies IS NULL")
 
 
 STAGES = [
