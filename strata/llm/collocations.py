@@ -88,8 +88,8 @@ def map_words(docs: DataFrame, report: Callable[[Words], Iterator[pa.RecordBatch
 def frequent_phrases(docs: DataFrame, least: int, width: int, known: np.ndarray) -> np.ndarray:
     """Add the phrases of ``width`` words that occur ``least`` times or more to a map with a bit for each hash.
 
-    A phrase counts only if both phrases that are one word shorter are known (for pairs, always). A few other phrases
-    fall on the same bits.
+    A phrase of three words counts only if both of its pairs are known; the single words of known pairs join the map with
+    it. A few other phrases fall on the same bits.
     """
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
@@ -98,8 +98,10 @@ def frequent_phrases(docs: DataFrame, least: int, width: int, known: np.ndarray)
             return
         whole = words.numbers[width - 1:] > 0
         if width > 2:
-            shorter = words.frequent(shared.value, width - 1)
+            shorter = words.frequent(shared.value, width - 1) & (words.numbers[width - 2:] > 0)
             whole &= shorter[:-1] & shorter[1:]
+            inside = np.unique(words.hashes(1)[np.r_[shorter, [False] * (width - 2)] | np.r_[[False] * (width - 2), shorter]])
+            yield pa.RecordBatch.from_arrays([pa.array(inside), pa.array(np.full(len(inside), least))], names=["phrase", "n"])
         phrase, times = np.unique(words.hashes(width)[whole], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(phrase), pa.array(times)], names=["phrase", "n"])
 
@@ -122,6 +124,7 @@ def count_phrases(docs: DataFrame, least: int = 10) -> DataFrame:
     fall together before they are shuffled.
 
     Returns ``lang``, ``w1``, ``w2``, ``w3`` (NULL beyond the phrase; all are NULL for the sum of all words) and ``n``.
+    Single words that are in none of the longer phrases may be missing.
     """
     known = frequent_phrases(docs, least, 2, np.zeros(MAP_BITS // 8, np.uint8))
     shared = docs.sparkSession.sparkContext.broadcast(frequent_phrases(docs, least, 3, known))
@@ -131,7 +134,7 @@ def count_phrases(docs: DataFrame, least: int = 10) -> DataFrame:
         pair = words.frequent(shared.value, 2)[:-1] & (second > 0)
         leads = first > 0
         windows, times = words.count(
-            first[leads], np.where(pair, second, 0)[leads], np.where(pair & words.frequent(shared.value, 3), third, 0)[leads])
+            np.where(words.frequent(shared.value, 1)[:-2], first, 0)[leads], np.where(pair, second, 0)[leads], np.where(pair & words.frequent(shared.value, 3), third, 0)[leads])
         for start in range(0, len(times), 100_000):
             part = slice(start, start + 100_000)
             led = [words.words.take(pa.array(own[part])).cast(pa.string()) for own in windows]
@@ -142,7 +145,7 @@ def count_phrases(docs: DataFrame, least: int = 10) -> DataFrame:
     windows = map_words(docs, report, "lang string, w1 string, w2 string, w3 string, n long")
     return docs.sparkSession.sql(
         "SELECT lang, w1, w2, w3, sum(n) AS n FROM {windows} GROUP BY lang, ROLLUP (w1, w2, w3) "
-        "HAVING n >= {least} AND NOT (w2 <=> '' OR w3 <=> '')", windows=windows, least=least)
+        "HAVING n >= {least} AND NOT (w1 <=> '' OR w2 <=> '' OR w3 <=> '')", windows=windows, least=least)
 
 
 def find_collocations(docs: DataFrame, least: int = 10, top: int = 2000, absorbed: int = 50) -> DataFrame:
