@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, functions as F
 from strata.llm.words import WordValues, hash_share, map_texts, split_words, sum_by_text, text_blocks
 
 UNDETERMINED = "und"
+#: Bytes of text that a task scores at once.
+SCORED_BYTES = 1 << 20
 
 
 def gram_keys(words: list[bytes], longest: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
@@ -155,7 +157,7 @@ def identify_language(docs: DataFrame, trees: ContextTrees | None, id_column: st
         trees = shared.value
         values, letter = WordValues(trees.word_bits), regex.compile(r"\p{L}").search
         names = np.array([*trees.classes, UNDETERMINED], object)
-        for block, texts in text_blocks(batches):
+        for block, texts in text_blocks(batches, size=SCORED_BYTES):
             words = [split_words(text) for text in texts]
             lengths = np.fromiter(map(len, words), np.int64, len(words))
             bits = sum_by_text(values([word for own in words for word in own]), lengths)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from strata.llm.language import ContextTrees, posteriors
+from strata.llm.language import SCORED_BYTES, ContextTrees, posteriors
 from strata.llm.words import WordValues, hash_share, map_texts, split_words, sum_by_text, text_blocks
 from strata.session import materialize
 
@@ -17,7 +17,7 @@ def domain_membership(docs: DataFrame, trees: ContextTrees, id_column: str = "do
 
     def run(batches):
         values = WordValues(shared.value.word_bits)
-        for block, texts in text_blocks(batches):
+        for block, texts in text_blocks(batches, size=SCORED_BYTES):
             words = [split_words(text) for text in texts]
             lengths = np.fromiter(map(len, words), np.int64, len(words))
             chance = posteriors(sum_by_text(values([word for own in words for word in own]), lengths))

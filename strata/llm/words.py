@@ -19,13 +19,13 @@ REMEMBERED_WORDS = 400_000
 COMPUTED_WORDS = 20_000
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut Arrow batches into blocks; gives each block and its texts in UTF-8 (NULL as empty)."""
+def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Cut Arrow batches into blocks of about ``size`` bytes of text; gives each block and its texts in UTF-8 (NULL as empty)."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+        part = np.cumsum(sizes, dtype=np.int64) // size
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         for start, end in zip(starts, np.r_[starts[1:], batch.num_rows]):
             block = batch.slice(start, end - start)
