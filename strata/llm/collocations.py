@@ -16,7 +16,7 @@ from strata.llm.words import first_rows, text_blocks
 from strata.session import materialize, ship_package
 
 #: Bytes of text whose windows a task counts at once.
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 12 << 20
 #: Bits of the map of frequent phrases, which goes to all tasks (32 MB). It saves work as long as it is not full.
 MAP_BITS = 1 << 28
 #: A-Z in lower case, a tab as a space, and each character that ends a phrase as a line feed.
@@ -68,6 +68,10 @@ def map_words(docs: DataFrame, report: Callable[[Words], Iterator[pa.RecordBatch
     """Run ``report`` on the words of all texts, for about ``COUNTED_BYTES`` of text and one language at a time."""
     ship_package(docs.sparkSession)
 
+    def counted(waiting: dict[str, list[bytes]]):
+        while waiting:
+            yield from report(Words(*waiting.popitem()))  # the texts are let go before their words are counted
+
     def run(batches):
         waiting, size = defaultdict(list), 0
         for block, texts in text_blocks(batches):
@@ -75,11 +79,9 @@ def map_words(docs: DataFrame, report: Callable[[Words], Iterator[pa.RecordBatch
                 waiting[lang] += text.translate(PLAIN).split(b"\n")
                 size += len(text)
                 if size >= COUNTED_BYTES:
-                    for own in waiting.items():
-                        yield from report(Words(*own))
-                    waiting, size = defaultdict(list), 0
-        for own in waiting.items():
-            yield from report(Words(*own))
+                    yield from counted(waiting)
+                    size = 0
+        yield from counted(waiting)
 
     texts = docs.select(docs["text"].cast("binary").alias("text"), F.coalesce(docs["lang"], F.lit("und")).alias("lang"))
     return texts.mapInArrow(run, schema)
