@@ -217,10 +217,10 @@ def calibration_table(scored: DataFrame, bins: int = 10) -> DataFrame:
     """Per model and probability bin: rows, mean predicted probability, observed positive rate.
 
     Scores are class-1 probabilities; bin b holds scores in [b / bins, (b + 1) / bins),
-    the last bin including 1.
+    the last bin including 1. A score outside 0 to 1 counts in the bin nearest to it.
     """
-    b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
-    return scored.where((F.col("score") >= 0) & (F.col("score") <= 1)).groupBy("model", b.alias("bin")).agg(
+    b = F.greatest(F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)), F.lit(0)).cast("int")
+    return scored.groupBy("model", b.alias("bin")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("score").alias("mean_score"),
         F.avg(F.col("label").cast("double")).alias("positive_rate"),

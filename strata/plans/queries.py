@@ -41,7 +41,7 @@ from strata.session import fresh_dir, materialize
 from strata.sources.catalog import check_manifest_columns as _check_manifest
 from strata.sources.catalog import list_features as _list_features
 from strata.sources.catalog import list_models as _list_models
-from strata.sources.catalog import read_catalog, update_catalog
+from strata.sources.catalog import read_catalog, require_manifest_columns, update_catalog
 from strata.sources.manifest import read_manifest_frame, write_manifest as _write_manifest
 from strata.sources.recordings import (
     layout_of,
@@ -482,6 +482,7 @@ def linear_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fit(spark: SparkSession, tables_dir: str, which: str = "all", rounds: int = 100, trees: int = 100):
     data = _training.training_data(spark, table_path(tables_dir, "recordings"))
     fitted = _models.fit_models(data.train, data.pre.manifest, which, rounds=rounds, trees=trees)
+    data.train.unpersist()
     return data, fitted
 
 
@@ -623,6 +624,7 @@ def sampled_shapley(spark: SparkSession, tables_dir: str, n_rows: int = 50, n_sa
     for name in names:
         model = _models.fit_model(name, data.train, data.pre.manifest)
         parts.append(_shapley.kernel_shapley(model, name, rows, background, data.pre.manifest, n_samples))
+    data.train.unpersist()
     return parts[0].unionByName(parts[1])
 
 
@@ -680,7 +682,9 @@ def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     values = scoring.request_values(_validated(spark, tables_dir))
     clean, _, lay = _clean(spark, tables_dir)
     train = split_of(clean, lay).where(F.col("split") == "train").select(lay.id_col)
-    named = {f for row in _catalog(spark, tables_dir).select("features").collect() for f in row[0]}
+    catalog = _catalog(spark, tables_dir)
+    require_manifest_columns(catalog, list(lay.features))
+    named = {f for row in catalog.select("features").collect() for f in row[0]}
     wanted = [f for f in lay.features if f in named]
     reference = clean.join(train, lay.id_col, "left_semi").select(lay.id_col, *[F.col(f"`{f}`").cast("double") for f in wanted])
     return monitoring.feature_drift(materialize(reference, "reference"), materialize(values, "values"), lay.id_col)

@@ -89,3 +89,9 @@ def test_repeated_rows_count_once(spark):
         "model string, id bigint, split string, label int, score double, prediction int",
     )
     assert metrics.clean_scores(df).count() == 1
+
+
+def test_calibration_counts_scores_outside_the_range_in_the_outer_bins(spark):
+    rows = [("m", i, 1, score) for i, score in enumerate([-0.2, 0.05, 0.55, 1.0, 1.7])]
+    table = metrics.calibration_table(spark.createDataFrame(rows, "model string, id long, label int, score double"))
+    assert {r["bin"]: r["n"] for r in table.collect()} == {0: 2, 5: 1, 9: 2}
