@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import heapq
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -110,7 +110,7 @@ class Network:
         draw = lambda *shape: rng.normal(0, shape[0] ** -0.5, shape)
         self.weights = {
             "embedding": rng.normal(0, 0.3, (size, EMBEDDING)), "input": draw(EMBEDDING, 3 * HIDDEN), "gate": np.zeros(3 * HIDDEN),
-            "state": draw(HIDDEN, 3 * HIDDEN), "kinds": 0.1 * draw(HIDDEN, kinds), "kind_bias": np.log(mass / mass.sum()),
+            "state": draw(HIDDEN, 3 * HIDDEN), "kinds": 0.1 * draw(HIDDEN, kinds).T, "kind_bias": np.log(mass / mass.sum()),
             "symbols": rng.normal(0, 0.02, (size, HIDDEN)), "symbol_bias": np.log(lexicon.weight / mass[self.kind]),
         }
         self.weights = {name: value.astype(np.float32) for name, value in self.weights.items()}
@@ -122,130 +122,143 @@ class Network:
         for name, value in self.weights.items():
             self.weights[name], flat = flat[:value.size].reshape(value.shape).astype(np.float32), flat[value.size:]
 
-    def read(self, symbols: np.ndarray, state: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, list]:
+    def read(self, symbols: np.ndarray, state: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """States after each step, and what training needs of the steps. A new text begins with an empty state."""
-        inner, kept, states = self.weights["state"], [], np.empty((*symbols.shape, HIDDEN), np.float32)
-        for t, now in enumerate(symbols):
-            before = state * (now != 0)[:, None]
-            hidden = before @ inner
-            both = 0.5 + 0.5 * np.tanh(0.5 * (gates[t][:, :2 * HIDDEN] + hidden[:, :2 * HIDDEN]))
-            keep, reset = both[:, :HIDDEN], both[:, HIDDEN:]
-            new = np.tanh(gates[t][:, 2 * HIDDEN:] + reset * hidden[:, 2 * HIDDEN:])
-            states[t] = state = new + keep * (before - new)
-            kept.append((before, keep, reset, new, hidden[:, 2 * HIDDEN:]))
-        return states, kept
-
-    def predict(self, states: np.ndarray, targets: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log probability of each target; with ``slopes``, adds up those of the weights and returns the states'."""
-        w, kinds = self.weights, self.kind[targets]
-        rows = np.arange(len(targets))
-
-        def choose(logits, chosen):
-            logits -= logits.max(axis=1, keepdims=True)
-            picked = logits[rows[:len(chosen)], chosen]
+        goes_on, inner = (symbols != 0)[..., None], self.weights["state"]
+        states, before, new, hidden = (np.empty((*symbols.shape, size), np.float32) for size in (HIDDEN, HIDDEN, HIDDEN, 3 * HIDDEN))
+        both = np.empty((*symbols.shape, 2 * HIDDEN), np.float32)
+        for t in range(len(symbols)):
+            np.multiply(state, goes_on[t], out=before[t])
+            np.matmul(before[t], inner, out=hidden[t])
+            both[t] = 0.5 + 0.5 * np.tanh(0.5 * (gates[t, :, :2 * HIDDEN] + hidden[t, :, :2 * HIDDEN]))
+            np.tanh(gates[t, :, 2 * HIDDEN:] + both[t, :, HIDDEN:] * hidden[t, :, 2 * HIDDEN:], out=new[t])
+            states[t] = state = new[t] + both[t, :, :HIDDEN] * (before[t] - new[t])
+        return states, (before, both[..., :HIDDEN], both[..., HIDDEN:], new, hidden[..., 2 * HIDDEN:])
+
+    def predict(self, states: np.ndarray, targets: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Natural log probability of each target; with ``slopes``, adds up those of the weights and returns the states' too."""
+        w, order = self.weights, np.argsort(self.kind[targets], kind="stable")
+        states, targets = states[order], targets[order]
+        kinds, chance, back = self.kind[targets], np.zeros(len(targets), np.float32), np.zeros_like(states)
+
+        def choose(part: slice, chosen: np.ndarray, weights: str, bias: str, rows: slice):
+            """Add the chance of each chosen row of ``weights`` among ``rows``."""
+            here, own, places = states[part], w[weights][rows], np.arange(len(chosen))
+            logits = own @ here.T + w[bias][rows, None]
+            logits -= logits.max(axis=0)
+            picked = logits[chosen, places]
             np.exp(logits, out=logits)
-            total = logits.sum(axis=1)
-            return picked - np.log(total), total
-
-        logits = states @ w["kinds"] + w["kind_bias"]
-        chance, total = choose(logits, kinds)
-        back = None
-        if slopes is not None:
-            logits /= total[:, None]
-            logits[rows, kinds] -= 1
-            slopes["kinds"] += states.T @ logits
-            slopes["kind_bias"] += logits.sum(axis=0)
-            back = logits @ w["kinds"].T
-        order = np.argsort(kinds, kind="stable")
-        ends = np.cumsum(np.bincount(kinds, minlength=len(self.bounds) - 1))
-        for kind, (start, end) in enumerate(zip(np.r_[0, ends[:-1]], ends)):
-            first, last = self.bounds[kind], self.bounds[kind + 1]
-            if start == end or last - first == 1:
-                continue
-            own = order[start:end]
-            here, chosen = states[own], targets[own] - first
-            logits = here @ w["symbols"][first:last].T + w["symbol_bias"][first:last]
-            picked, total = choose(logits, chosen)
-            chance[own] += picked
+            total = logits.sum(axis=0)
+            chance[part] += picked - np.log(total)
             if slopes is not None:
-                logits /= total[:, None]
-                logits[rows[:len(own)], chosen] -= 1
-                slopes["symbols"][first:last] += logits.T @ here
-                slopes["symbol_bias"][first:last] += logits.sum(axis=0)
-                back[own] += logits @ w["symbols"][first:last]
-        return chance, back
-
-    def learn(self, blocks: Iterator[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
-        """Truncated backpropagation through time, with step sizes that fall for weights that have moved much."""
+                logits /= total
+                logits[chosen, places] -= 1
+                slopes[weights][rows] += logits @ here
+                slopes[bias][rows] += logits.sum(axis=1)
+                back[part] += logits.T @ own
+
+        choose(slice(None), kinds, "kinds", "kind_bias", slice(None))
+        ends = np.cumsum(np.bincount(kinds, minlength=len(self.bounds) - 1))
+        for start, end, first, last in zip(np.r_[0, ends[:-1]], ends, self.bounds, self.bounds[1:]):
+            if start < end and last - first > 1:
+                choose(slice(start, end), targets[start:end] - first, "symbols", "symbol_bias", slice(first, last))
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return chance[place], back[place]
+
+    def learn(self, blocks: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
+        """Truncated backpropagation through time, with step sizes that fall for weights that have moved much.
+
+        ``blocks`` are texts as symbols, one after the other, and the length of each.
+        """
         w, moved, seen = self.weights, {name: np.full_like(value, 1e-4) for name, value in self.weights.items()}, 0
-        for symbols, active in blocks:
-            state = np.zeros((symbols.shape[1], HIDDEN), np.float32)
-            for start in range(1, len(symbols), WINDOW):
-                lanes = active[start]
-                given, wanted = symbols[start - 1:start - 1 + WINDOW, :lanes], symbols[start:start + WINDOW, :lanes]
-                given, real = given[:len(wanted)], np.arange(lanes) < active[start:start + len(wanted), None]
-                inputs = w["embedding"][given]
-                states, kept = self.read(given, state[:lanes], inputs @ w["input"] + w["gate"])
-                slopes = {name: np.zeros_like(value) for name, value in w.items()}
-                down = np.zeros_like(states)
-                down[real] = self.predict(states[real], wanted[real], slopes)[1]
-                gates, back = np.empty((*given.shape, 3 * HIDDEN), np.float32), np.zeros_like(states[0])
-                for t in range(len(given) - 1, -1, -1):
-                    before, keep, reset, new, inner = kept[t]
-                    back = back + down[t]
-                    fresh = back * (1 - keep) * (1 - new ** 2)
-                    gate = np.hstack([back * (before - new) * keep * (1 - keep), fresh * inner * reset * (1 - reset), fresh])
-                    gates[t] = gate
-                    gate = np.hstack([gate[:, :2 * HIDDEN], fresh * reset])
-                    slopes["state"] += before.T @ gate
-                    back = (back * keep + gate @ w["state"].T) * (given[t] != 0)[:, None]
-                flat = gates.reshape(-1, 3 * HIDDEN)
-                slopes["input"] += inputs.reshape(-1, EMBEDDING).T @ flat
-                slopes["gate"] += flat.sum(axis=0)
-                np.add.at(slopes["embedding"], given.ravel(), flat @ w["input"].T)
-                count = int(real.sum())
-                for name, slope in slopes.items():
-                    slope /= count
-                    moved[name] += slope ** 2
-                    w[name] -= rate * slope / np.sqrt(moved[name])
-                state, seen = states[-1], seen + count
+        state = np.zeros((LANES, HIDDEN), np.float32)
+        for lanes, given, wanted, real, _ in lane_windows(blocks):
+            inputs = w["embedding"][given]
+            states, kept = self.read(given, state[lanes], inputs @ w["input"] + w["gate"])
+            slopes = {name: np.zeros_like(value) for name, value in w.items() if name != "embedding"}
+            down = np.zeros_like(states)
+            down[real] = self.predict(states[real], wanted[real], slopes)[1]
+            before, keep, reset, new, inner = kept
+            to_keep, to_new = (before - new) * keep * (1 - keep), (1 - keep) * (1 - new ** 2)
+            to_reset, goes_on = to_new * inner * reset * (1 - reset), (given != 0)[..., None]
+            gates, back, turned = np.empty((*given.shape, 3 * HIDDEN), np.float32), np.zeros_like(states[0]), w["state"].T.copy()
+            for t in range(len(given) - 1, -1, -1):
+                back += down[t]
+                down[t] = back
+                gates[t, :, :HIDDEN] = back * to_keep[t]
+                gates[t, :, HIDDEN:2 * HIDDEN] = back * to_reset[t]
+                gates[t, :, 2 * HIDDEN:] = back * to_new[t] * reset[t]
+                back = (back * keep[t] + gates[t] @ turned) * goes_on[t]
+            slopes["state"] += before.reshape(-1, HIDDEN).T @ gates.reshape(-1, 3 * HIDDEN)
+            gates[..., 2 * HIDDEN:] = down * to_new
+            flat = gates.reshape(-1, 3 * HIDDEN)
+            slopes["input"] += inputs.reshape(-1, EMBEDDING).T @ flat
+            slopes["gate"] += flat.sum(axis=0)
+            order = np.argsort(given, axis=None, kind="stable")
+            met, starts = np.unique(given.ravel()[order], return_index=True)
+            slopes["embedding"] = np.add.reduceat((flat @ w["input"].T)[order], starts)
+            count = int(real.sum())
+            for name, slope in slopes.items():
+                rows = met if name == "embedding" else slice(None)  # other symbols' embeddings have no slope
+                slope /= count
+                moved[name][rows] += slope ** 2
+                w[name][rows] -= rate * slope / np.sqrt(moved[name][rows])
+            state[lanes], seen = states[-1], seen + count
         return seen
 
-    def score(self, symbols: np.ndarray, active: np.ndarray) -> np.ndarray:
-        """Log10 probability of each symbol after those before it in its text."""
+    def score(self, blocks: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Log10 probability of each symbol after those before it in its text, with the number of the text, as they are read."""
         gates = self.weights["embedding"] @ self.weights["input"] + self.weights["gate"]
-        state, chance = np.zeros((symbols.shape[1], HIDDEN), np.float32), np.zeros(symbols.shape)
-        for start in range(1, len(symbols), WINDOW):
-            lanes = active[start]
-            wanted = symbols[start:start + WINDOW, :lanes]
-            given = symbols[start - 1:start - 1 + len(wanted), :lanes]
-            states, _ = self.read(given, state[:lanes], gates[given])
-            real = np.arange(lanes) < active[start:start + len(wanted), None]
-            own = np.zeros(wanted.shape)
-            own[real] = self.predict(states[real], wanted[real])[0] / np.log(10)
-            chance[start:start + len(wanted), :lanes], state = own, states[-1]
-        return chance
-
-
-def lay_out(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place texts, given their symbols, one behind the other in lanes of similar length, longest lanes first.
-
-    Returns the place (step, lane) of each symbol of all texts in turn, and how many lanes are in use at each step. Step 0
-    is free: each lane begins with an end symbol.
+        state = np.zeros((LANES, HIDDEN), np.float32)
+        for lanes, given, wanted, real, texts in lane_windows(blocks):
+            states, _ = self.read(given, state[lanes], gates[given])
+            state[lanes] = states[-1]
+            yield texts[real], self.predict(states[real], wanted[real])[0] / np.log(10)
+
+
+def lane_windows(blocks: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Line texts up in lanes that are read side by side, and cut the lanes into windows.
+
+    A lane goes on with the next text where its last one ends, also across blocks, so a long text does not hold up others.
+    Gives the lanes in use and, by step and lane, the symbol before, the symbol, whether there is one, and its text's number.
+    Only at the end do lanes run out. The fewer are left, the longer the windows, up to 16 times.
     """
-    lanes = min(LANES, len(lengths))
-    heap, lane, start = [(1, i) for i in range(lanes)], np.empty(len(lengths), int), np.empty(len(lengths), int)
-    for i in np.argsort(-lengths, kind="stable"):
-        start[i], lane[i] = heap[0]
-        heapq.heapreplace(heap, (int(start[i] + lengths[i]), int(lane[i])))
-    ends = np.empty(lanes, int)
-    for end, i in heap:
-        ends[i] = end
-    rank = np.empty(lanes, int)
-    rank[np.argsort(-ends, kind="stable")] = np.arange(lanes)
-    offset = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    active = np.searchsorted(np.sort(ends), np.arange(ends.max()), side="right")
-    return np.repeat(start, lengths) + offset, np.repeat(rank[lane], lengths), lanes - active
+    # the lanes one after the other; each begins with the symbol that was read last, at first an end
+    symbols, texts, held, count = np.zeros(LANES, np.int64), np.zeros(LANES, np.int64), np.ones(LANES, np.int64), 0
+
+    def cut(until: int):
+        first, order = np.cumsum(held) - held, np.argsort(-held, kind="stable")
+        start = 0
+        while start < until - 1:
+            lanes = order[:np.count_nonzero(held > start + 1)]
+            steps = np.arange(min(WINDOW * min(16, LANES // len(lanes)), until - 1 - start) + 1)[:, None]
+            places = np.minimum(first[lanes] + start + steps, len(symbols) - 1)
+            yield lanes, symbols[places[:-1]], symbols[places[1:]], start + steps[1:] < held[lanes], texts[places[1:]]
+            start += len(steps) - 1
+
+    for added, lengths in blocks:
+        heap, lane = [(int(n), i) for i, n in enumerate(held)], np.empty(len(lengths), np.int64)
+        heapq.heapify(heap)
+        for i in np.argsort(-lengths, kind="stable"):
+            size, lane[i] = heap[0]
+            heapq.heapreplace(heap, (size + int(lengths[i]), int(lane[i])))
+        lane, sizes = np.r_[np.arange(LANES), lane], np.r_[held, lengths]
+        order = np.argsort(lane, kind="stable")
+        places = spans((np.cumsum(sizes) - sizes)[order], sizes[order])
+        symbols = np.r_[symbols, added][places]
+        texts = np.r_[texts, np.repeat(np.arange(count, count + len(lengths)), lengths)][places]
+        held, count = np.bincount(lane, sizes, LANES).astype(np.int64), count + len(lengths)
+        full = (held.min() - 1) // WINDOW * WINDOW
+        yield from cut(full + 1)
+        places = spans(np.cumsum(held) - held + full, held - full)
+        symbols, texts, held = symbols[places], texts[places], held - full
+    yield from cut(held.max())
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places in some spans, given where each begins and how long it is."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
 class Reader:
@@ -277,13 +290,6 @@ class Reader:
         return symbols, ids, lengths, others
 
 
-def arrange(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
-    step, lane, active = lay_out(lengths)
-    grid = np.zeros((len(active), lane.max() + 1), np.int64)
-    grid[step, lane] = symbols
-    return grid, active, (step, lane)
-
-
 def draw_first(docs: DataFrame, share: float) -> DataFrame:
     """The part ``share`` of the documents for one task, in a fixed order. All tasks look for them, and only they are sent."""
     return docs.where(hash_share("doc_id", 5) < share).repartition(1).sortWithinPartitions("doc_id")
@@ -305,12 +311,7 @@ def train_network(docs: DataFrame, lexicon: Lexicon, share: float = 1.0, warm_do
             own, read = Network(lexicon_.value), Reader(lexicon_.value)
             own.load(start.value)
 
-            def blocks():
-                for _, texts in text_blocks(batches):
-                    symbols, _, lengths, _ = read(texts)
-                    yield arrange(symbols, lengths)[:2]
-
-            seen = own.learn(blocks(), rate)
+            seen = own.learn((read(texts)[:3:2] for _, texts in text_blocks(batches)), rate)
             if seen:
                 parts = np.array_split(own.flat() * np.float64(seen), PARTS)
                 yield pa.RecordBatch.from_arrays(
@@ -353,20 +354,33 @@ def score_documents(docs: DataFrame, training: DataFrame, share: float = 1.0) ->
         lexicon, weights = shared.value
         network, read, key = Network(lexicon), Reader(lexicon), TaskContext.get().partitionId() << 33
         network.load(weights)
-        for block, texts in text_blocks(batches):
-            symbols, ids, lengths, others = read(texts)
-            grid, active, places = arrange(symbols, lengths)
-            owner, known = np.repeat(np.arange(len(texts)), lengths), ids >= 0
-            gain = np.where(known, read.gain[ids], 0)
-            chance = network.score(grid, active)[places] - lexicon.spread[symbols] + gain * read.rare[ids]
-            add = lambda values: np.bincount(owner, values, len(texts))
-            other = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(add(~known))].astype(np.int32)), pa.array(others, pa.binary()))
-            seen = known & ((ids < len(lexicon.words)) | (lexicon.texts > 0))
-            yield pa.RecordBatch.from_arrays(
-                [block.column(0), pa.array(key + np.arange(len(texts))), pa.array(lengths), pa.array(add(seen).astype(np.int64)),
-                 pa.array(add(gain)), pa.array(add(chance)), other],
-                names=["doc_id", "row", "n_tokens", "n_known", "gain", "chance", "others"])
-            key += len(texts)
+        waiting, left, chance, done = deque(), np.zeros(0, np.int64), np.zeros(0), 0
+
+        def blocks():
+            nonlocal left, chance
+            for block, texts in text_blocks(batches):
+                symbols, ids, lengths, others = read(texts)
+                owner, known = np.repeat(np.arange(len(texts)), lengths), ids >= 0
+                gain = np.where(known, read.gain[ids], 0)
+                add = lambda values: np.bincount(owner, values, len(texts))
+                other = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(add(~known))].astype(np.int32)), pa.array(others, pa.binary()))
+                seen = known & ((ids < len(lexicon.words)) | (lexicon.texts > 0))
+                rows = np.arange(len(texts))
+                # the ids are copied, as the column would keep the texts in memory
+                waiting.append([block.column(0).take(pa.array(rows)), pa.array(key + done + len(left) + rows), pa.array(lengths),
+                                pa.array(add(seen).astype(np.int64)), pa.array(add(gain)), other])
+                left, chance = np.r_[left, lengths], np.r_[chance, add(gain * read.rare[ids] - lexicon.spread[symbols])]
+                yield symbols, lengths
+
+        for texts, values in network.score(blocks()):
+            left -= np.bincount(texts - done, minlength=len(left))
+            chance += np.bincount(texts - done, values, len(left))
+            while waiting and not left[:len(waiting[0][0])].any():
+                *columns, other = waiting.popleft()
+                size = len(other)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(chance[:size]), other],
+                                                 names=["doc_id", "row", "n_tokens", "n_known", "gain", "chance", "others"])
+                left, chance, done = left[size:], chance[size:], done + size
 
     scored = materialize(map_texts(docs, run, "row long, n_tokens long, n_known long, gain double, chance double, others array<binary>"), "scored")
     unlisted = scored.select("row", F.explode("others").alias("word"))
