@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import sql
-from strata.operators import metrics, monitoring, profile, sampling, scoring
+from strata.operators import calibration, metrics, monitoring, profile, sampling, scoring
 from strata.operators import models as _models
 from strata.operators import shapley as _shapley
 from strata.operators.correlation import correlated_pairs as _correlated
@@ -693,3 +693,13 @@ def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calibration_table(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """How well each model's validation probabilities match the observed positive rate, per bin."""
     return metrics.calibration_table(_scores(spark, tables_dir), bins)
+
+
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each model's validation scores stand for, by mappings that are saved for scoring."""
+    counts = materialize(calibration.count_scores(_scores(spark, tables_dir)), "score-counts")
+    out = fresh_dir(spark, "calibrations")
+    found = counts.withColumn("calibrated", F.lit(None).cast("double")).limit(0)
+    for name in calibration.save_calibrations(counts, out):
+        found = found.unionByName(calibration.calibrate(counts, out, name))
+    return found
