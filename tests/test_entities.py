@@ -2,9 +2,14 @@
 
 import math
 import os
+import tracemalloc
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from strata.operators import entities
 from strata.operators.entities import (
     conflicting_ids,
     count_problems,
@@ -73,3 +78,23 @@ def test_absent_manifest_is_an_error(spark, tmp_path):
     write_manifest(spark, ["b", "a"], str(tmp_path / "m"))
     write_manifest(spark, ["c", "b", "a"], str(tmp_path / "m"))
     assert read_manifest(spark, str(tmp_path / "m")) == ["c", "b", "a"]
+
+
+def test_adding_up_recordings_takes_less_memory_than_the_recordings():
+    rng = np.random.default_rng(0)
+    ids, x = rng.integers(0, 900, 10_000), rng.normal(size=(10_000, 100))
+    ids[:3_000], x[5, 7] = 5, np.nan
+    batch = pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, np.ascontiguousarray(x.T))], names=["id", *[f"f{i}" for i in range(100)]])
+    found, parts = {}, entities._partial_sums([batch])
+    tracemalloc.start()
+    for part in parts:
+        for row in zip(*(part[name].to_numpy(zero_copy_only=False) for name in ("id", "sums", "counts"))):
+            assert row[0] not in found
+            found[row[0]] = row[1][7], row[2][7]
+        del part
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < x.nbytes
+    want = pd.Series(x[:, 7]).groupby(ids).agg(["sum", "count"])
+    assert sorted(found) == list(want.index)
+    assert np.array([found[i] for i in want.index]) == pytest.approx(want.to_numpy())
