@@ -1,10 +1,14 @@
 """Pruning, scaling, chi-squared and top-k on hand-worked cases."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from strata.operators import correlation
 from strata.operators.correlation import pairwise_correlation
 from strata.operators.selection import chi2_scores, greedy_keep, minmax_scale, prune_correlated, select_k_best
 from strata.sources.recordings import Layout
@@ -72,3 +76,18 @@ def test_pairwise_correlation_matches_pairwise_complete_numpy(spark):
             both = ~np.isnan(x[:, i]) & ~np.isnan(x[:, j])
             want = np.corrcoef(x[both, i], x[both, j])[0, 1]
             assert got[(names[i], names[j])] == pytest.approx(want, rel=1e-9, abs=1e-12)
+
+
+def test_correlating_rows_takes_less_memory_than_the_rows():
+    x = np.random.default_rng(1).normal(size=(50_000, 20))
+    x[3, 4] = np.nan
+    batch = pa.RecordBatch.from_arrays([*map(pa.array, np.ascontiguousarray(x.T))], names=[f"f{i}" for i in range(20)])
+    tracemalloc.start()
+    partial = list(correlation._partial_sums(20)([batch]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < x.nbytes
+    pairs = pa.Table.from_batches(correlation._finish([f"f{i}" for i in range(20)])(partial)).to_pandas()
+    want = pd.DataFrame(x).corr().to_numpy()
+    off = pairs[pairs.a < pairs.b]
+    assert off.r.to_numpy() == pytest.approx(want[off.a, off.b], abs=1e-12)
