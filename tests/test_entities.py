@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from strata.operators import entities
+from strata.operators import correlation, entities
 from strata.operators.entities import (
     conflicting_ids,
     count_problems,
@@ -18,6 +18,9 @@ from strata.operators.entities import (
     split_clean,
     usable_recordings,
 )
+from strata.operators.selection import prune_correlated
+from strata.plans.preprocess import clean_subjects
+from strata.session import ARROW_BATCH_BYTES
 from strata.sources.recordings import Layout, layout_of, read_recordings, recordings_as_map
 
 
@@ -80,6 +83,30 @@ def test_absent_manifest_is_an_error(spark, tmp_path):
     assert read_manifest(spark, str(tmp_path / "m")) == ["c", "b", "a"]
 
 
+def test_wide_rows_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def held_small(step):
+        def run(batches):
+            def small():
+                for batch in batches:
+                    assert batch.nbytes < 6 << 20
+                    yield batch
+
+            yield from step(small())
+
+        return run
+
+    names = [f"c{i}" for i in range(500)]
+    rows = spark.range(0, 4000, 1, 1).selectExpr("id", *[f"rand({i}) AS {c}" for i, c in enumerate(names)], "int(id % 2) AS class")
+    monkeypatch.setattr(entities, "_partial_sums", held_small(entities._partial_sums))
+    partials = correlation._partial_sums
+    monkeypatch.setattr(correlation, "_partial_sums", lambda d: held_small(partials(d)))
+    layout = layout_of(rows)
+    clean, _ = clean_subjects(rows, layout)
+    assert clean.count() == 4000
+    assert len(prune_correlated(clean.coalesce(1), layout).features) == 500
+    assert ARROW_BATCH_BYTES not in spark.conf.getAll
+
+
 def test_adding_up_recordings_takes_less_memory_than_the_recordings():
     rng = np.random.default_rng(0)
     ids, x = rng.integers(0, 900, 10_000), rng.normal(size=(10_000, 100))
