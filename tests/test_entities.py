@@ -83,6 +83,14 @@ def test_absent_manifest_is_an_error(spark, tmp_path):
     assert read_manifest(spark, str(tmp_path / "m")) == ["c", "b", "a"]
 
 
+def test_clean_and_quarantined_subjects_come_from_one_written_table(spark):
+    rows = recordings(spark, [(1, 1.0, 1, 1), (2, None, 1, 0), (3, 2.0, 1, 0)])
+    clean, quarantined = clean_subjects(rows, layout_of(rows))
+    assert {r["id"] for r in clean.collect()} == {1, 3}
+    assert [(r["id"], r["reason"]) for r in quarantined.collect()] == [(2, "missing_value")]
+    assert quarantined.inputFiles() and set(quarantined.inputFiles()) == set(clean.inputFiles())
+
+
 def test_wide_rows_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
     def held_small(step):
         def run(batches):
