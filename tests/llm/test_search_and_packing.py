@@ -166,5 +166,23 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, size, bits):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_only_phrases_that_may_score_high_are_counted(spark, monkeypatch):
+    counted, map_words = [], collocations.map_words
+
+    def watched(docs, report, schema):
+        rows = map_words(docs, report, schema)
+        if "w3" in schema:
+            counted.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(collocations, "map_words", watched)
+    draw = random.Random(1)
+    # Texts made up for the test: 30 names of two words each, among 40 words in any order, all of whose pairs are frequent.
+    rows = [(i, " ".join(f"first{i % 30} last{i % 30}" if k == 9 else f"w{draw.randrange(40)}" for k in range(60)), "en") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    assert sorted(map(tuple, collocations.find_collocations(docs, top=20).collect())) == plain_collocations(rows, 10, 20)
+    assert sum(counted) < 200  # there are 1,600 frequent pairs
+
+
 def test_phrases_of_an_empty_table(spark):
     assert collocations.find_collocations(spark.createDataFrame([], DOCS)).count() == 0
